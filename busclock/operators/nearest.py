@@ -49,21 +49,26 @@ def grid_index(stops: DataFrame, width_km: float, tag: str) -> DataFrame:
             .agg(F.collect_list("s").alias(f"{tag}c")))
 
 
-def _best(cands, lat, lon):
+def _best(cands, lat, lon, exclude=None):
+    if exclude is not None:
+        cands = F.filter(cands, lambda s: s["stop_id"] != exclude)
     return F.array_min(F.transform(cands, lambda s: F.struct(
         haversine_km(lat, lon, s["lat_stop"], s["lon_stop"]).alias("d"), s["stop_id"].alias("stop_id"))))
 
 
 def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon: str = "longitude",
                  max_km: float = None, levels=DEFAULT_LEVELS_KM, out_id: str = "stop_id",
-                 out_km: str = "distance_km", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 out_km: str = "distance_km", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 exclude_id: str = None) -> DataFrame:
     """Add the nearest located stop (``out_id``) and its haversine distance in km (``out_km``).
 
     Points with a null coordinate get nulls. With ``max_km`` only stops within
     that distance are wanted: only the levels needed to decide it are used and
     farther matches are returned as nulls (the chosen stop is still the exact
-    nearest). Without it, the search never gives up.
+    nearest). Without it, the search never gives up. ``exclude_id`` names a
+    column whose stop is never a candidate (to find a stop's nearest other stop).
     """
+    excl = F.col(exclude_id) if exclude_id else None
     located = located_stops(stops)
     n_stops = located.count()
     widths = list(levels)
@@ -86,7 +91,7 @@ def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon
                                f"{tag}kz": F.when(want, keys[2])})
         cur = cur.join(idx, (F.col(f"{tag}kx") == F.col(f"{tag}x")) & (F.col(f"{tag}ky") == F.col(f"{tag}y"))
                        & (F.col(f"{tag}kz") == F.col(f"{tag}z")), "left")
-        best = _best(F.col(f"{tag}c"), F.col(lat), F.col(lon))
+        best = _best(F.col(f"{tag}c"), F.col(lat), F.col(lon), excl)
         cur = cur.withColumn(f"{tag}b", F.when(best["d"] <= F.lit(w), best))
         cur = cur.drop(f"{tag}x", f"{tag}y", f"{tag}z", f"{tag}c", f"{tag}kx", f"{tag}ky", f"{tag}kz")
         best_cols.append(f"{tag}b")
@@ -98,7 +103,7 @@ def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon
             everything = F.broadcast(everything)
         cur = cur.withColumn("_gk", F.when(has_point & ~resolved, F.lit(0)))
         cur = cur.join(everything, F.col("_gk") == F.col("_gak"), "left")
-        cur = cur.withColumn("_gab", _best(F.col("_gac"), F.col(lat), F.col(lon))).drop("_gk", "_gak", "_gac")
+        cur = cur.withColumn("_gab", _best(F.col("_gac"), F.col(lat), F.col(lon), excl)).drop("_gk", "_gak", "_gac")
         best_cols.append("_gab")
     found = F.coalesce(*[F.col(b) for b in best_cols])
     if max_km is not None:
