@@ -140,18 +140,23 @@ def feeds_to_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_stops_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flat stop table as header CSV and return it."""
+    """Write the flat stop table as header CSV and return it.
+
+    The table itself is returned rather than the CSV read back, because CSV
+    cannot tell an empty name from a missing one.
+    """
     path = job_folder(spark, "convert_stops")
     stops = Feeds(spark, data_dir).stops
     write_csv(stops, path)
-    return read_csv(spark, path, schemas.STOPS)
+    return stops
 
 
 def convert_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat route table as header CSV and return it."""
     path = job_folder(spark, "convert_routes")
-    write_csv(Feeds(spark, data_dir).routes, path)
-    return read_csv(spark, path, schemas.ROUTES)
+    routes = Feeds(spark, data_dir).routes
+    write_csv(routes, path)
+    return routes
 
 
 def ingest_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +171,31 @@ def ingest_gps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_folder(spark, "ingest_gps")
     write_partitioned(Feeds(spark, data_dir).gps, path, "vehicle_no")
     return read_parquet(spark, path, schemas.GPS)
+
+
+def ingest_feeds(spark: SparkSession, dispatch_raw: DataFrame, gps_raw: DataFrame, stop_feeds: DataFrame,
+                 route_feeds: DataFrame, out_dir: str) -> DataFrame:
+    """Write the four typed tables below ``out_dir`` (each replacing its old version).
+
+    Returns one row per written table with the number of rows it holds,
+    counted from the written table itself.
+    """
+    tables = [("dispatch", ingest_dispatch(dispatch_raw), "userid", schemas.DISPATCH),
+              ("gps", ingest_gps(gps_raw), "vehicle_no", schemas.GPS),
+              ("stops", convert_stops(stop_feeds), "stop_id", schemas.STOPS),
+              ("routes", convert_routes(route_feeds), "route_id", schemas.ROUTES)]
+    counts = None
+    for name, df, key, schema in tables:
+        path = f"{out_dir}/{name}"
+        write_partitioned(df, path, key)
+        c = read_parquet(spark, path, schema).groupBy().count().select(
+            F.lit(name).alias("table"), F.col("count").alias("rows"))
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
+def ingest_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all four feeds into the typed raw layer and report the rows of each table."""
+    f = Feeds(spark, data_dir)
+    return ingest_feeds(spark, f.raw("dispatch_sessions"), f.raw("gps_pings"), f.raw("stop_feeds"),
+                        f.raw("route_feeds"), job_folder(spark, "ingest_feeds"))

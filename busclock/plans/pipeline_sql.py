@@ -105,3 +105,24 @@ ROUTE_EDGES_SQL = "WITH " + TYPED_FEEDS_CTES + "\nSELECT * FROM edges"
 MATCHED_PINGS_SQL = "WITH " + MATCHED_PINGS_CTES + "\nSELECT * FROM matched_pings"
 STOP_VISITS_SQL = "WITH " + MATCHED_PINGS_CTES + "\nSELECT * FROM stop_visits"
 TRAVEL_TIMES_SQL = "WITH " + MATCHED_PINGS_CTES + "\nSELECT * FROM travel_times"
+
+CONVERT_ROUTES_SQL = "WITH " + TYPED_FEEDS_CTES + """
+SELECT """ + ",\n       ".join(
+    (f"CASE WHEN json_type(rec->'{f}') = 'ARRAY' THEN coalesce((SELECT string_agg(CASE WHEN i.type = 'VARCHAR' "
+     f"THEN i.value->>'$' ELSE i.value::VARCHAR END, ' ' ORDER BY i.id) FROM json_each(rec->'{f}') i), '') END AS {c}")
+    if c in ("seq", "sf", "o", "polyindicesforstops") else
+    (f"CASE WHEN json_type(rec->'{f}') = 'VARCHAR' THEN rec->>'{f}' WHEN json_type(rec->'{f}') = 'NULL' THEN NULL "
+     f"ELSE (rec->'{f}')::VARCHAR END AS {c}")
+    for c, f in [(c, {"iscomplete": "isComplete", "isfreeride": "isFreeRide", "islive": "isLive",
+                      "mticketenabled": "mTicketEnabled", "routepassenabled": "routePassEnabled",
+                      "polyindicesforstops": "polyIndicesForStops"}.get(c, c))
+                 for c in ["ag", "di", "f", "il", "iscomplete", "l", "lu", "name", "poly", "rd", "rr", "seq", "sf",
+                           "sid", "so", "unactive", "o", "distance", "isfreeride", "islive", "mticketenabled",
+                           "routepassenabled", "polyindicesforstops"]]) + """, route_id
+FROM route_latest"""
+
+INGEST_FEEDS_SQL = "WITH " + TYPED_FEEDS_CTES + """
+SELECT 'dispatch' AS "table", count(*) AS "rows" FROM dispatch
+UNION ALL SELECT 'gps', count(*) FROM gps
+UNION ALL SELECT 'stops', count(*) FROM stops
+UNION ALL SELECT 'routes', count(*) FROM routes"""

@@ -21,6 +21,16 @@ from busclock.sources.feeds import clean_sessions, valid_pings
 SESSION = ["vehicle_no", "routeid", "sessionstarttime", "sessionendtime"]
 
 
+def join_on(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on equal ``keys`` where null equals null (session keys may hold a null route)."""
+    r = right.select(*[F.col(c).alias("_k_" + c) if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_k_" + k))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*["_k_" + k for k in keys])
+
+
 def _as_dispatch(sessions: DataFrame) -> DataFrame:
     return sessions.select(F.col("vehicle_no").alias("userid"), "sessionstarttime", "sessionendtime", "routeid")
 
@@ -98,8 +108,8 @@ def route_coverage(sessions: DataFrame, at_stop: DataFrame, routes: DataFrame) -
             .join(broadcast_if_small(tokens.withColumnRenamed("route_id", "_tr").withColumnRenamed("stop_id", "_ts")),
                   (F.col("routeid") == F.col("_tr")) & (F.col("stop_id") == F.col("_ts")))
             .groupBy(*SESSION).agg(F.count(F.lit(1)).alias("visited")))
-    out = (sessions.join(broadcast_if_small(sizes), F.col("routeid") == F.col("_r"), "left")
-           .join(seen, SESSION, "left"))
+    out = join_on(sessions.join(broadcast_if_small(sizes), F.col("routeid") == F.col("_r"), "left"),
+                  seen, SESSION, "left")
     rs = F.coalesce(F.col("route_stops"), F.lit(0))
     return out.select(*SESSION, rs.alias("route_stops"), F.coalesce("visited", F.lit(0)).alias("visited"),
                       F.when(rs > 0, F.coalesce("visited", F.lit(0)) / rs).alias("coverage"))
@@ -116,7 +126,7 @@ def session_ping_stats(sessions: DataFrame, gps: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SESSION).orderBy("timestamp")
     gaps = (ts.withColumn("_gap", F.col("timestamp") - F.lag("timestamp").over(w))
             .groupBy(*SESSION).agg((F.max("_gap") / 1000).alias("max_gap_seconds")))
-    out = sessions.join(agg, SESSION, "left").join(gaps, SESSION, "left")
+    out = join_on(join_on(sessions, agg, SESSION, "left"), gaps, SESSION, "left")
     return out.select(*SESSION, F.coalesce("pings", F.lit(0)).alias("pings"),
                       F.coalesce("valid_pings", F.lit(0)).alias("valid_pings"), "first_ping", "last_ping",
                       "max_gap_seconds")
