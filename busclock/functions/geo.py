@@ -26,6 +26,20 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     return F.lit(EARTH_RADIUS_KM) * (F.lit(2.0) * F.asin(root))
 
 
+def haversine_km_prepared(rlat1, rlon1, cos1, rlat2, rlon2, cos2) -> Column:
+    """Haversine km from coordinates already in radians with their latitude cosines.
+
+    Performs the same floating-point operations as :func:`haversine_km`, so
+    both give identical results; used where one side is compared with many.
+    """
+    s_lat = F.sin((rlat2 - rlat1) / 2)
+    s_lon = F.sin((rlon2 - rlon1) / 2)
+    a = s_lat * s_lat + cos1 * cos2 * (s_lon * s_lon)
+    root = F.sqrt(a)
+    root = F.when(root > 1.0, F.lit(1.0)).otherwise(root)
+    return F.lit(EARTH_RADIUS_KM) * (F.lit(2.0) * F.asin(root))
+
+
 def round_km(km) -> Column:
     """Round kilometres to whole metres, halves to even (x*1000 rinted, /1000)."""
     return F.rint(_c(km) * 1000.0) / 1000.0

@@ -8,8 +8,9 @@ more than one cell width away. The best candidate found is therefore the
 true nearest stop whenever it lies within one cell width.
 
 Levels of growing width are tried in turn; a point resolved at one level
-skips the lookups of the next (its lookup key is null). The last level holds
-every located stop, so every point with coordinates gets an answer. Every
+skips the lookups of the next (its lookup key is null). The last level is
+wider than the Earth, so its neighbourhood holds every located stop and
+every point with coordinates gets an answer. Every
 level is a broadcast hash join when the index is small enough (checked), so
 the points are never shuffled. Ties go to the smallest stop id because the
 candidates are compared as (distance, stop_id) structs.
@@ -18,11 +19,18 @@ candidates are compared as (distance, stop_id) structs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busclock.functions.geo import haversine_km, round_km, unit_xyz_km
-from busclock.operators.broadcasting import DEFAULT_BROADCAST_ROWS
+from functools import reduce
 
-# Cell widths (km) of the successive grid levels; each is 8 times the last.
-DEFAULT_LEVELS_KM = (0.5, 4.0, 32.0, 256.0, 2048.0)
+from busclock.functions.geo import haversine_km_prepared, round_km, unit_xyz_km
+from busclock.operators.broadcasting import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+
+# Cell widths (km) of the successive grid levels; each is 4 times the last.
+# Small first cells keep the candidate lists short for the many points close
+# to a stop; a point resolved at one level skips the scans of the others.
+DEFAULT_LEVELS_KM = (0.15, 0.6, 2.4, 9.6, 38.4, 153.6, 614.4, 2457.6)
+# A cell width above the Earth's diameter (12742 km): every stop lies in a
+# cell next to every point, so this last level always holds all stops.
+GLOBAL_KM = 16384.0
 
 
 def located_stops(stops: DataFrame) -> DataFrame:
@@ -31,6 +39,12 @@ def located_stops(stops: DataFrame) -> DataFrame:
             .select("stop_id", "lat_stop", "lon_stop"))
 
 
+def _candidate(df: DataFrame) -> F.Column:
+    """A stop as a candidate: id plus latitude and longitude in radians and the latitude cosine."""
+    return F.struct("stop_id", F.radians("lat_stop").alias("rlat"), F.radians("lon_stop").alias("rlon"),
+                    F.cos(F.radians("lat_stop")).alias("clat"))
+
+
 def _cells(x, y, z, width: float):
     return [F.floor(c / F.lit(width)) for c in (x, y, z)]
 
@@ -41,47 +55,39 @@ def grid_index(stops: DataFrame, width_km: float, tag: str) -> DataFrame:
     cx, cy, cz = _cells(x, y, z, width_km)
     off = F.array(F.lit(-1), F.lit(0), F.lit(1))
     return (stops
-            .select(F.struct("stop_id", "lat_stop", "lon_stop").alias("s"),
+            .select(_candidate(stops).alias("s"),
                     cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
             .withColumn("dx", F.explode(off)).withColumn("dy", F.explode(off)).withColumn("dz", F.explode(off))
             .groupBy((F.col("cx") + F.col("dx")).alias(f"{tag}x"), (F.col("cy") + F.col("dy")).alias(f"{tag}y"),
                      (F.col("cz") + F.col("dz")).alias(f"{tag}z"))
-            .agg(F.collect_list("s").alias(f"{tag}c")))
+            .agg(F.array_sort(F.collect_list("s"), lambda a, b: F.when(a["stop_id"] < b["stop_id"], -1)
+                              .when(a["stop_id"] > b["stop_id"], 1).otherwise(0)).alias(f"{tag}c")))
 
 
-def _best(cands, lat, lon, exclude=None):
-    if exclude is not None:
-        cands = F.filter(cands, lambda s: s["stop_id"] != exclude)
-    return F.array_min(F.transform(cands, lambda s: F.struct(
-        haversine_km(lat, lon, s["lat_stop"], s["lon_stop"]).alias("d"), s["stop_id"].alias("stop_id"))))
+def _distances(cands, exclude=None):
+    """Distances (km) from the point in columns _prl, _pro, _pcl to each candidate, in list order.
 
+    An excluded candidate gets an infinite distance, so positions still match the list.
+    """
+    def one(s):
+        d = haversine_km_prepared(F.col("_prl"), F.col("_pro"), F.col("_pcl"), s["rlat"], s["rlon"], s["clat"])
+        return d if exclude is None else F.when(s["stop_id"] == exclude, F.lit(float("inf"))).otherwise(d)
+    return F.transform(cands, one)
 
-def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                 max_km: float = None, levels=DEFAULT_LEVELS_KM, out_id: str = "stop_id",
-                 out_km: str = "distance_km", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 exclude_id: str = None) -> DataFrame:
-    """Add the nearest located stop (``out_id``) and its haversine distance in km (``out_km``).
 
-    Points with a null coordinate get nulls. With ``max_km`` only stops within
-    that distance are wanted: only the levels needed to decide it are used and
-    farther matches are returned as nulls (the chosen stop is still the exact
-    nearest). Without it, the search never gives up. ``exclude_id`` names a
-    column whose stop is never a candidate (to find a stop's nearest other stop).
-    """
-    excl = F.col(exclude_id) if exclude_id else None
-    located = located_stops(stops)
-    n_stops = located.count()
-    widths = list(levels)
-    if max_km is not None:
-        widths = [w for w in widths if w < max_km] + [next((w for w in widths if w >= max_km), max_km)]
-    use_broadcast = n_stops * 27 <= broadcast_rows
+def _prepare(points: DataFrame, lat: str, lon: str) -> DataFrame:
     x, y, z = unit_xyz_km(lat, lon)
-    has_point = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    cur = points.withColumns({"_px": x, "_py": y, "_pz": z})
+    return points.withColumns({"_px": x, "_py": y, "_pz": z, "_prl": F.radians(lat), "_pro": F.radians(lon),
+                               "_pcl": F.cos(F.radians(lat))})
+
+
+def _apply_levels(cur: DataFrame, located: DataFrame, widths, has_point, excl, use_broadcast: bool,
+                  accept_last: bool, prefix: str = "_g"):
+    """Probe the grid levels in turn; returns the frame and its per-level best columns."""
     best_cols = []
     resolved = F.lit(False)
     for i, w in enumerate(widths):
-        tag = f"_g{i}"
+        tag = f"{prefix}{i}"
         idx = grid_index(located, w, tag)
         if use_broadcast:
             idx = F.broadcast(idx)
@@ -91,26 +97,56 @@ def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon
                                f"{tag}kz": F.when(want, keys[2])})
         cur = cur.join(idx, (F.col(f"{tag}kx") == F.col(f"{tag}x")) & (F.col(f"{tag}ky") == F.col(f"{tag}y"))
                        & (F.col(f"{tag}kz") == F.col(f"{tag}z")), "left")
-        best = _best(F.col(f"{tag}c"), F.col(lat), F.col(lon), excl)
-        cur = cur.withColumn(f"{tag}b", F.when(best["d"] <= F.lit(w), best))
-        cur = cur.drop(f"{tag}x", f"{tag}y", f"{tag}z", f"{tag}c", f"{tag}kx", f"{tag}ky", f"{tag}kz")
+        # The candidate scan is staged in its own column and only referenced
+        # afterwards, so the optimizer never copies the expensive expression.
+        cur = cur.withColumn(f"{tag}ds", _distances(F.col(f"{tag}c"), excl))
+        cur = cur.withColumn(f"{tag}m", F.array_min(f"{tag}ds"))
+        # Candidates are sorted by stop id, so the first position of the least
+        # distance is the smallest id among equally near stops.
+        cur = cur.withColumn(f"{tag}r", F.when(F.col(f"{tag}m") < F.lit(float("inf")), F.struct(
+            F.col(f"{tag}m").alias("d"),
+            F.element_at(F.col(f"{tag}c"), F.array_position(f"{tag}ds", F.col(f"{tag}m")).cast("int"))["stop_id"]
+            .alias("stop_id"))))
+        raw = F.col(f"{tag}r")
+        last = accept_last and i == len(widths) - 1
+        cur = cur.withColumn(f"{tag}b", raw if last else F.when(raw["d"] <= F.lit(w), raw))
+        cur = cur.drop(f"{tag}r", f"{tag}ds", f"{tag}m", f"{tag}x", f"{tag}y", f"{tag}z", f"{tag}c",
+                       f"{tag}kx", f"{tag}ky", f"{tag}kz")
         best_cols.append(f"{tag}b")
-        resolved = F.coalesce(*[F.col(b).isNotNull() for b in best_cols])
-    if max_km is None and n_stops > 0:
-        everything = located.groupBy(F.lit(0).alias("_gak")).agg(
-            F.collect_list(F.struct("stop_id", "lat_stop", "lon_stop")).alias("_gac"))
-        if use_broadcast:
-            everything = F.broadcast(everything)
-        cur = cur.withColumn("_gk", F.when(has_point & ~resolved, F.lit(0)))
-        cur = cur.join(everything, F.col("_gk") == F.col("_gak"), "left")
-        cur = cur.withColumn("_gab", _best(F.col("_gac"), F.col(lat), F.col(lon), excl)).drop("_gk", "_gak", "_gac")
-        best_cols.append("_gab")
-    found = F.coalesce(*[F.col(b) for b in best_cols])
+        resolved = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in best_cols])
+    return cur, best_cols, resolved
+
+
+def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon: str = "longitude",
+                 max_km: float = None, levels=DEFAULT_LEVELS_KM, out_id: str = "stop_id",
+                 out_km: str = "distance_km", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 exclude_id: str = None) -> DataFrame:
+    """Add the nearest located stop (``out_id``) and its haversine distance in km (``out_km``).
+
+    Points with a null coordinate get nulls. With ``max_km`` only stops within
+    that distance are wanted: a single level as wide as the radius decides it
+    exactly and farther matches are returned as nulls. Without it, the search
+    never gives up: the last level holds every stop. ``exclude_id`` names a column whose stop is never a candidate (to
+    find a stop's nearest other stop).
+    """
+    excl = F.col(exclude_id) if exclude_id else None
+    located = located_stops(stops)
+    n_stops = located.count()
+    use_broadcast = n_stops * 27 <= broadcast_rows
+    has_point = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    cur = _prepare(points, lat, lon)
     if max_km is not None:
+        widths = [max(max_km, 1e-3)]
+        cur, best_cols, _ = _apply_levels(cur, located, widths, has_point, excl, use_broadcast, False)
+        found = F.coalesce(*[F.col(b) for b in best_cols])
         found = F.when(found["d"] <= F.lit(max_km), found)
+    else:
+        cur, best_cols, _ = _apply_levels(cur, located, list(levels) + [GLOBAL_KM], has_point, excl,
+                                          use_broadcast, True)
+        found = F.coalesce(*[F.col(b) for b in best_cols])
     cur = cur.withColumn("_found", found)
     cur = cur.withColumns({out_id: F.col("_found.stop_id"), out_km: F.col("_found.d")})
-    return cur.drop("_found", "_px", "_py", "_pz", *best_cols)
+    return cur.drop("_found", "_px", "_py", "_pz", "_prl", "_pro", "_pcl", *best_cols)
 
 
 def attach_stop_details(df: DataFrame, stops: DataFrame, key: str = "stop_id",
