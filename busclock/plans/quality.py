@@ -27,15 +27,20 @@ def reason_list(*flags) -> F.Column:
 
 
 def gps_reasons(raw: DataFrame) -> DataFrame:
-    """Raw pings with their reason codes (possibly empty) in ``reasons``."""
-    lat, lon = parse_decimal("latitude"), parse_decimal("longitude")
+    """Raw pings with their reason codes (possibly empty) in ``reasons``.
+
+    The coordinates are parsed once into helper columns that every reason reads.
+    """
+    t = raw.withColumns({"_lat": parse_decimal("latitude"), "_lon": parse_decimal("longitude")})
+    lat, lon = F.col("_lat"), F.col("_lon")
     bad_ts = F.col("timestamp").isNull() | ~F.col("timestamp").rlike(DIGITS)
     bad_coord = lat.isNull() | lon.isNull()
     no_fix = lat.isNotNull() & lon.isNotNull() & (lat == 0) & (lon == 0)
     out_of_range = ((lat.isNotNull() & ((lat < -90) | (lat > 90)))
                     | (lon.isNotNull() & ((lon < -180) | (lon > 180))))
-    return raw.withColumn("reasons", reason_list((bad_ts, "bad_timestamp"), (bad_coord, "bad_coordinate"),
-                                                 (no_fix, "no_fix"), (out_of_range, "out_of_range")))
+    t = t.withColumn("reasons", reason_list((bad_ts, "bad_timestamp"), (bad_coord, "bad_coordinate"),
+                                            (no_fix, "no_fix"), (out_of_range, "out_of_range")))
+    return t.drop("_lat", "_lon")
 
 
 def split_gps(raw: DataFrame):
