@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from busclock.functions.timecols import HOUR_MS, floor_div
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Left join on equal ``keys`` where null equals null (keys may hold nulls)."""
+    r = right.select(*[F.col(c).alias("_j_" + c) if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_j_" + k))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*["_j_" + k for k in keys])
+
+
 def with_previous(df: DataFrame, keys, order, cols, time_col: str, bucket_ms: int = HOUR_MS,
                   prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the previous row of the key.
@@ -30,7 +40,7 @@ def with_previous(df: DataFrame, keys, order, cols, time_col: str, bucket_ms: in
     last = (t.groupBy(*keys, b).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last")))
     wb = Window.partitionBy(*keys).orderBy(b)
     carry = last.withColumn("_carry", F.lag("_last").over(wb)).drop("_last")
-    t = t.join(carry, [*keys, b], "left")
+    t = _join_null_safe(t, carry, [*keys, b])
     for c in cols:
         t = t.withColumn(prefix + c, F.when(F.col("_seq_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)))
     return t.drop(b, "_seq_first", "_carry")
@@ -48,5 +58,5 @@ def running_count(df: DataFrame, keys, order, flag: str, time_col: str, out: str
     per_bucket = t.groupBy(*keys, b).agg(F.sum(F.col(flag).cast("bigint")).alias("_n"))
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_before", F.coalesce(F.sum("_n").over(wb), F.lit(0))).drop("_n")
-    t = t.join(offsets, [*keys, b], "left")
+    t = _join_null_safe(t, offsets, [*keys, b])
     return t.withColumn(out, F.col("_before") + F.col("_local")).drop(b, "_local", "_before")

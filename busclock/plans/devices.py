@@ -46,13 +46,13 @@ def device_positions(gps: DataFrame) -> DataFrame:
 
 def vehicle_daily_distance(gps: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
     """Kilometres per device and UTC day from consecutive same-day pings, impossible steps skipped."""
-    p = device_positions(gps).withColumn("_day", floor_div("timestamp", DAY_MS))
-    w = Window.partitionBy(*DEVICE, "_day").orderBy("timestamp", "latitude", "longitude")
-    p = p.withColumns({"_pt": F.lag("timestamp").over(w), "_plat": F.lag("latitude").over(w),
-                       "_plon": F.lag("longitude").over(w)})
-    km = haversine_km("_plat", "_plon", "latitude", "longitude")
-    hours = (F.col("timestamp") - F.col("_pt")) / 3_600_000
-    step = F.when(F.col("_pt").isNotNull() & (F.col("timestamp") > F.col("_pt"))
+    order = ["timestamp", "latitude", "longitude"]
+    p = with_previous(device_positions(gps), DEVICE, order, order, "timestamp")
+    p = p.withColumn("_day", floor_div("timestamp", DAY_MS))
+    km = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
+    hours = (F.col("timestamp") - F.col("prev_timestamp")) / 3_600_000
+    same_day = floor_div("prev_timestamp", DAY_MS) == F.col("_day")
+    step = F.when(F.col("prev_timestamp").isNotNull() & same_day & (F.col("timestamp") > F.col("prev_timestamp"))
                   & (F.try_divide(km, hours) <= max_kmh), km)
     return (p.groupBy(*DEVICE, "_day").agg(F.coalesce(F.sum(step), F.lit(0.0)).alias("km"),
                                            F.count(F.lit(1)).alias("pings"))

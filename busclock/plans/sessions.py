@@ -15,6 +15,7 @@ from busclock.operators.broadcasting import broadcast_if_small
 from busclock.operators.edges import route_edges
 from busclock.operators.intervals import SessionPingJoin
 from busclock.operators.nearest import nearest_stop
+from busclock.operators.sequences import with_previous
 from busclock.plans.pipeline import AT_STOP_KM, Feeds
 from busclock.sources.feeds import clean_sessions, valid_pings
 
@@ -77,8 +78,10 @@ def session_edge_times(visits: DataFrame, edges: DataFrame) -> DataFrame:
 def headways(visits: DataFrame) -> DataFrame:
     """Time between consecutive arrivals at each stop of each route (across days)."""
     v = visits.select("routeid", "stop_id", "vehicle_no", "arrived").distinct()
-    w = Window.partitionBy("routeid", "stop_id").orderBy("arrived", "vehicle_no")
-    v = v.withColumns({"prev_vehicle_no": F.lag("vehicle_no").over(w), "prev_arrived": F.lag("arrived").over(w)})
+    # Windowed per (route, stop, day) and stitched across days, so a busy stop
+    # never becomes one ever-growing window partition.
+    v = with_previous(v, ["routeid", "stop_id"], ["arrived", "vehicle_no"], ["vehicle_no", "arrived"], "arrived",
+                      bucket_ms=DAY_MS)
     return (v.where(F.col("prev_arrived").isNotNull())
             .withColumn("headway_minutes", (F.col("arrived") - F.col("prev_arrived")) / 60000)
             .select("routeid", "stop_id", "vehicle_no", "arrived", "prev_vehicle_no", "prev_arrived",

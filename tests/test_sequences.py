@@ -15,7 +15,7 @@ from tests.helpers import multiset
 
 def test_with_previous_and_running_count(spark):
     rnd = random.Random(5)
-    rows = [("d%d" % rnd.randrange(3), 1_772_400_000_000 + rnd.randrange(0, 20 * 3_600_000)) for _ in range(500)]
+    rows = [(rnd.choice(["d0", "d1", None]), 1_772_400_000_000 + rnd.randrange(0, 20 * 3_600_000)) for _ in range(500)]
     df = spark.createDataFrame(rows, "dev string, ts long").distinct()
     got = with_previous(df, ["dev"], ["ts"], ["ts"], "ts")
     want = df.withColumn("prev_ts", F.lag("ts").over(Window.partitionBy("dev").orderBy("ts")))
