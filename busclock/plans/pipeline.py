@@ -169,7 +169,7 @@ def ingest_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_gps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed GPS pings partitioned by vehicle and return them."""
     path = job_folder(spark, "ingest_gps")
-    write_partitioned(Feeds(spark, data_dir).gps, path, "vehicle_no")
+    write_partitioned(Feeds(spark, data_dir).gps, path, "vehicle_no", balance=True)
     return read_parquet(spark, path, schemas.GPS)
 
 
@@ -187,7 +187,7 @@ def ingest_feeds(spark: SparkSession, dispatch_raw: DataFrame, gps_raw: DataFram
     counts = None
     for name, df, key, schema in tables:
         path = f"{out_dir}/{name}"
-        write_partitioned(df, path, key)
+        write_partitioned(df, path, key, balance=key == "vehicle_no")
         c = read_parquet(spark, path, schema).groupBy().count().select(
             F.lit(name).alias("table"), F.col("count").alias("rows"))
         counts = c if counts is None else counts.unionByName(c)

@@ -144,7 +144,7 @@ def gps_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, rejected = split_gps(f.raw("gps_pings"))
     base = job_folder(spark, "gps_quarantine")
     rejected.select(*RAW_GPS_COLUMNS, "reasons").write.mode("overwrite").parquet(f"{base}/rejected")
-    write_partitioned(accepted, f"{base}/accepted", "vehicle_no")
+    write_partitioned(accepted, f"{base}/accepted", "vehicle_no", balance=True)
     return spark.read.schema(QUARANTINE_GPS).parquet(f"{base}/rejected")
 
 

@@ -8,17 +8,20 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhit
                "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
 
 
-def write_partitioned(df: DataFrame, path: str, by, partitions: int = None) -> None:
+def write_partitioned(df: DataFrame, path: str, by, partitions: int = None, balance: bool = False) -> None:
     """Write Parquet partitioned by ``by``, replacing the whole table.
 
-    Rows are first rebalanced on the partition keys, so each task writes the
-    files of a few key values instead of every task writing every value;
-    unlike a plain repartition, adaptive execution splits a key that holds a
-    large share of the rows (such as an unconfigured placeholder device)
-    over several tasks.
+    Rows are first hash-partitioned on the partition keys so each task writes
+    the files of a few key values instead of every task writing every value.
+    With ``balance`` the rows are rebalanced instead: adaptive execution then
+    splits a key holding a large share of the rows (such as an unconfigured
+    placeholder device number) over several tasks.
     """
     by = [by] if isinstance(by, str) else list(by)
-    out = df.repartition(partitions, *by) if partitions else df.hint("rebalance", *by)
+    if balance:
+        out = df.hint("rebalance", *by)
+    else:
+        out = df.repartition(partitions, *by) if partitions else df.repartition(*by)
     out.write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
