@@ -29,18 +29,19 @@ class RoundStore:
         return self.spark.read.parquet(path)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``nodes`` has ``node``; ``edges`` has ``a`` and ``b`` (direction ignored).
     Each round hooks every edge's endpoints to the smaller of their labels,
     then jumps each label to its own label's label; labels only decrease and
-    the fixpoint is the component minimum. Rounds are checkpointed.
+    the fixpoint is the component minimum. Rounds are written out and go on
+    until no label changes.
     """
     store = RoundStore(nodes.sparkSession, "components")
     edges = store.put(edges.select("a", "b"))
     labels = store.put(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_iter):
+    while True:
         la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         m = edges.join(la, "a").join(lb, "b").select("a", "b", F.least("la", "lb").alias("m"))
@@ -55,11 +56,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
-def bounded_shortest_paths(edges: DataFrame, origin: str, limit: float, max_iter: int = 1000) -> DataFrame:
+def bounded_shortest_paths(edges: DataFrame, origin: str, limit: float) -> DataFrame:
     """Shortest weighted paths from ``origin`` no longer than ``limit``; ties to the fewest edges.
 
     ``edges`` has ``src``, ``dst`` and a positive ``w``. Bellman-Ford rounds
@@ -71,7 +71,7 @@ def bounded_shortest_paths(edges: DataFrame, origin: str, limit: float, max_iter
     edges = store.put(edges.select("src", "dst", "w"))
     best = store.put(spark.createDataFrame([(origin, 0.0, 0)], "node string, minutes double, hops int"))
     frontier = best
-    for _ in range(max_iter):
+    while True:
         cand = (frontier.join(edges, frontier["node"] == edges["src"])
                 .select(F.col("dst").alias("node"), (F.col("minutes") + F.col("w")).alias("minutes"),
                         (F.col("hops") + 1).alias("hops"))
@@ -82,7 +82,6 @@ def bounded_shortest_paths(edges: DataFrame, origin: str, limit: float, max_iter
                     .select("node", F.col("c.minutes").alias("minutes"), F.col("c.hops").alias("hops")))
         improved = store.put(improved)
         if improved.limit(1).count() == 0:
-            break
+            return best
         best = store.put(best.join(improved.select("node"), "node", "left_anti").unionByName(improved))
         frontier = improved
-    return best
