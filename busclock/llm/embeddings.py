@@ -17,13 +17,18 @@ from busclock.llm.tables import read_corpus, stored
 SAMPLE = 4096
 PIVOTS = 128
 NEAREST = 5
+APART = 0.8
 BLOCK = 1024
 
 
 def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
-    """``count`` rows of unit vectors, each the one least similar to those before it."""
+    """Up to ``count`` rows of unit vectors, each the one least similar to those before it.
+
+    No two are closer than APART: pivots within a group of near copies would
+    order each copy's neighbours differently.
+    """
     chosen, closest = [0], vectors @ vectors[0]
-    while len(chosen) < min(count, len(vectors)):
+    while len(chosen) < count and closest.min() < APART:
         chosen.append(int(closest.argmin()))
         closest = np.maximum(closest, vectors @ vectors[chosen[-1]])
     return vectors[chosen]

@@ -48,11 +48,11 @@ def common_shingles(docs: DataFrame, k: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """Bitmap in which each shingle flips one bit; it has at least 0.6 bits per shingle, a power of two.
+    """Bitmap in which each shingle flips one bit; it has at least two bits per shingle, a power of two.
 
     Two bitmaps differ in no more bits than their sets differ in shingles.
     """
-    bits = max(64, 1 << int(np.ceil(np.log2(0.6 * max(1, len(shingles))))))
+    bits = max(64, 1 << int(np.ceil(np.log2(2 * max(1, len(shingles))))))
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
@@ -168,15 +168,28 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
 
     near = stars.select("a", "rep", "n_a", "n", "sig_a", "sig").mapInPandas(bounded, "a bigint, b bigint")
     first_links = stored(verified(stored(near, "near"), docs, k, percent), "links")
-    joined = components(first_links)
 
-    # Then every pair that these links have not joined yet.
+    # Then each class not joined so far to the most alike of another component,
+    # and at last every pair that no link joins yet.
+    links = first_links
+    for nearest in (True, False):
+        pairs = _open_pairs(shared, classes, components(links), percent, nearest)
+        links = stored(links.union(verified(stored(pairs, "pairs"), docs, k, percent)), "links")
+    merged = components(links)
+
+    labels = classes.join(merged, F.col("rep") == F.col("node"), "left").select("set_id", F.coalesce("label", "rep").alias("_component"))
+    of_class = known.select("id", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("set_id")).alias("set_id")).join(labels, "set_id", "left")
+    return of_class.select(F.col("id").alias(key), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("_component", "id").alias("component_id"))
+
+
+def _open_pairs(shared: DataFrame, classes: DataFrame, joined: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of classes in different components that share a shingle and whose sizes and bitmaps allow a link."""
     grouped = classes.join(joined, F.col("rep") == F.col("node"), "left").select(
         "set_id", "rep", "n", "sig", F.coalesce("label", "rep").alias("label"))
-    members = shared.select("shingle", "set_id").join(grouped, "set_id")
+    members = shared.select("shingle", "set_id").join(grouped.select("set_id", "label"), "set_id")
     open_lists = (members.groupBy("shingle").agg(F.min("label").alias("_min"), F.max("label").alias("_max"))
                   .where("_min <> _max").select("shingle"))
-    tiles = tiled(members.join(open_lists, "shingle"), ["shingle"], F.col("set_id"), BLOCK)
+    tiles = tiled(shared.select("shingle", "set_id").join(open_lists, "shingle"), ["shingle"], F.col("set_id"), BLOCK).join(grouped, "set_id")
 
     def compare(batches):
         for rows in whole_groups(batches, ["shingle", "tile"]):
@@ -185,25 +198,20 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
             label, rep, n, side, sig = (rows[c].to_numpy() for c in ("label", "rep", "n", "side", "sig"))
             pairs = set()
             for lo, hi in zip([0, *cuts], [*cuts, len(rows)]):
-                pairs |= _tile_pairs(label[lo:hi], rep[lo:hi], n[lo:hi].astype(np.int64), side[lo:hi], sig[lo:hi], percent)
+                split = tile[lo] // 1_000_000 != tile[lo] % 1_000_000
+                pairs |= _tile_pairs(label[lo:hi], rep[lo:hi], n[lo:hi].astype(np.int64), side[lo:hi] if split else None, sig[lo:hi], percent, nearest)
             yield pd.DataFrame(sorted(pairs), columns=["a", "b"])
 
-    rest = (tiles.select("shingle", "tile", "side", "label", "rep", "n", "sig").repartition("shingle", "tile")
+    return (tiles.select("shingle", "tile", "side", "label", "rep", "n", "sig").repartition("shingle", "tile")
             .sortWithinPartitions("shingle", "tile", "n").mapInPandas(compare, "a bigint, b bigint").distinct())
-    links = first_links.union(verified(stored(rest, "rest"), docs, k, percent))
-    merged = components(links)
-
-    labels = classes.join(merged, F.col("rep") == F.col("node"), "left").select("set_id", F.coalesce("label", "rep").alias("_component"))
-    of_class = known.select("id", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("set_id")).alias("set_id")).join(labels, "set_id", "left")
-    return of_class.select(F.col("id").alias(key), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("_component", "id").alias("component_id"))
 
 
-def _tile_pairs(label, rep, n, side, sig, percent: int) -> set:
-    """Pairs of a tile, rows sorted by size, that no link joins yet and whose bitmaps allow a link.
+def _tile_pairs(label, rep, n, side, sig, percent: int, nearest: bool) -> set:
+    """Pairs of a tile that no link joins yet and whose bitmaps allow a link; or only the ``nearest`` one for each row.
 
-    In a tile of two blocks only rows of different blocks meet; the others meet elsewhere.
+    In a tile of two blocks only rows of different sides meet; the others meet elsewhere.
     """
-    pairs, split = set(), side.any()
+    pairs = set()
     length = np.array([len(s) for s in sig])
     for size in np.unique(length):
         # Sizes within one band have bitmaps of this length or twice it.
@@ -212,13 +220,17 @@ def _tile_pairs(label, rep, n, side, sig, percent: int) -> set:
         for x in np.flatnonzero(length[near] == size):
             i = near[x]
             fits = (100 * np.minimum(n[near], n[i]) >= percent * np.maximum(n[near], n[i])) & (label[near] != label[i])
-            fits &= (length[near] > size) | (np.arange(len(near)) > x)
-            if split:
+            if not nearest:
+                fits &= (length[near] > size) | (np.arange(len(near)) > x)
+            if side is not None:
                 fits &= side[near] != side[i]
             y = np.flatnonzero(fits)
             if len(y):
                 differing = np.bitwise_count(bits[y] ^ bits[x]).sum(1).astype(np.int64)
-                for j in near[y[may_link(n[i], n[near[y]], differing, percent)]]:
+                passed = may_link(n[i], n[near[y]], differing, percent)
+                if nearest and passed.any():
+                    passed = [np.where(passed, differing, np.iinfo(np.int64).max).argmin()]
+                for j in near[y[passed]]:
                     pairs.add((min(int(rep[i]), int(rep[j])), max(int(rep[i]), int(rep[j]))))
     return pairs
 
