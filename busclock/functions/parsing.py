@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by decimal digits (dispatch times and counts).
-SIGNED_INTEGER = r"^-?[0-9]+$"
+SIGNED_INTEGER = r"^-?[0-9]+\z"
 # Decimal digits only (device timestamps).
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# A JSON number as Spark spells it when read as text.
-JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A JSON number as Spark spells it when read as text, or a plain decimal string.
+JSON_NUMBER = r"^([+-]?[0-9]+(\.[0-9]+)?|-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+)\z"
 
 
 def _c(x):

@@ -17,7 +17,7 @@ from busclock.functions.timecols import DAY_MS, floor_div
 from busclock.plans.pipeline import Feeds, at_stop_visits, travel_times
 from busclock.sources.feeds import clean_sessions
 from busclock.sources.sinks import read_parquet
-from busclock.sources.tables import job_folder
+from busclock.sources.tables import RAW_SCHEMAS, job_folder, read_if_exists, read_raw
 
 DAY_KEYS = ["metric_year", "metric_month", "metric_day"]
 DAY_SCHEMA = schemas.struct(("metric_year", schemas.I), ("metric_month", schemas.I), ("metric_day", schemas.I))
@@ -29,26 +29,19 @@ def write_days(df: DataFrame, path: str) -> None:
      .partitionBy(*DAY_KEYS).parquet(path))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
-
-
 def travel_times_resumable(spark: SparkSession, f: Feeds, out: str, max_days: int = None) -> DataFrame:
     """Build the day-partitioned travel-time table below ``out``; resumes where a stopped run left off.
 
     ``max_days`` stops after that many days of work (to pause a long build).
     """
     visits_path, travel_path, done_path = f"{out}/visits", f"{out}/travel_times", f"{out}/_done"
-    stage = _read_or_none(spark, f"{done_path}/visits", schemas.struct(("stage", schemas.S)))
+    stage = read_if_exists(spark, f"{done_path}/visits", schemas.struct(("stage", schemas.S)))
     if stage is None or stage.limit(1).count() == 0:
         write_days(at_stop_visits(f.dispatch, f.gps, f.stops), visits_path)
         spark.createDataFrame([("visits",)], "stage string").write.mode("overwrite").parquet(f"{done_path}/visits")
     visits = read_parquet(spark, visits_path, schemas.STOP_VISITS)
     days = visits.select(*DAY_KEYS).distinct()
-    done = _read_or_none(spark, f"{done_path}/days", DAY_SCHEMA)
+    done = read_if_exists(spark, f"{done_path}/days", DAY_SCHEMA)
     if done is not None:
         days = days.join(done, DAY_KEYS, "left_anti")
     todo = [tuple(r) for r in days.orderBy(*DAY_KEYS).collect()]
@@ -67,8 +60,9 @@ def daily_travel_times(spark: SparkSession, f: Feeds, day: str, table: str) -> D
     d0 = spark.range(1).select(F.unix_date(F.to_date(F.lit(day))).alias("d")).collect()[0]["d"] * DAY_MS
     gps = f.gps.where((F.col("timestamp") >= d0) & (F.col("timestamp") < d0 + DAY_MS))
     rows = travel_times(f.edges, at_stop_visits(f.dispatch, gps, f.stops))
-    write_days(rows, table)
     y, m, dd = (int(x) for x in day.split("-"))
+    # Written by its path, the day is replaced even when no row is left for it.
+    rows.drop(*DAY_KEYS).write.mode("overwrite").parquet(f"{table}/metric_year={y}/metric_month={m}/metric_day={dd}")
     return read_parquet(spark, table, schemas.TRAVEL_TIMES).where(
         (F.col("metric_year") == y) & (F.col("metric_month") == m) & (F.col("metric_day") == dd))
 
@@ -82,8 +76,18 @@ def busiest_dispatch_day(dispatch: DataFrame) -> str:
     return row[0]["day"] if row else "1970-01-01"
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the state of the four raw tables: it changes when any of their files does."""
+    files = None
+    for name in RAW_SCHEMAS:
+        found = read_raw(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").distinct()
+        files = found if files is None else files.union(found)
+    return files.agg(F.lower(F.hex(F.bit_xor(F.xxhash64(*files.columns))))).first()[0] or "empty"
+
+
 def travel_times_resumable_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_times_resumable(spark, Feeds(spark, data_dir), job_folder(spark, "travel_times_resumable", fresh=True))
+    """All travel times, built day by day; the same input goes on where a stopped run left off."""
+    return travel_times_resumable(spark, Feeds(spark, data_dir), f"{job_folder(spark, 'travel_times_resumable')}/{input_version(spark, data_dir)}")
 
 
 def daily_travel_times_job(spark: SparkSession, data_dir: str, day: str = None) -> DataFrame:

@@ -48,7 +48,9 @@ GROUP BY a.route_id, b.route_id HAVING count(*) >= 3"""
 STOP_GRAPH_COMPONENTS_SQL = "WITH RECURSIVE " + NETWORK_CTES + """, und AS (
   SELECT source AS a, destination AS b FROM edges WHERE source <> '' AND destination <> ''
   UNION SELECT destination, source FROM edges WHERE source <> '' AND destination <> ''
-), nodes AS (SELECT DISTINCT a AS node FROM und), reach(node, other) AS (
+), nodes AS (
+  SELECT source AS node FROM edges WHERE source <> '' UNION SELECT destination FROM edges WHERE destination <> ''
+), reach(node, other) AS (
   SELECT node, node FROM nodes
   UNION SELECT r.node, u.b FROM reach r JOIN und u ON u.a = r.other
 ), comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)

@@ -29,8 +29,15 @@ ROUTE_RECORD = T.StructType(
 def read_keyed_json(spark: SparkSession, path: str, record_schema, key_col: str = "route_id") -> DataFrame:
     """Read files holding one keyed JSON object each: one row per entry, key as ``key_col``."""
     docs = spark.read.text(path, wholetext=True)
-    entries = docs.select(F.posexplode(F.from_json("value", T.MapType(T.StringType(), record_schema))))
-    return entries.select(F.col("key").alias(key_col), "value.*")
+    entries = docs.select(F.monotonically_increasing_id().alias("_doc"), "value").select(
+        "_doc", F.posexplode(F.from_json("value", T.MapType(T.StringType(), record_schema))))
+    return _last_of_each(entries, key_col)
+
+
+def _last_of_each(entries: DataFrame, key_col: str) -> DataFrame:
+    """One row per document and key: of a repeated key, the last record wins."""
+    return (entries.groupBy("_doc", "key").agg(F.max_by("value", "pos").alias("value"))
+            .select(F.col("key").alias(key_col), "value.*"))
 
 
 def read_nested_keyed_json(spark: SparkSession, path: str, record_schema, root: str = "BUS",
@@ -41,9 +48,8 @@ def read_nested_keyed_json(spark: SparkSession, path: str, record_schema, root:
     """
     doc = T.ArrayType(T.StructType([T.StructField(root, T.MapType(T.StringType(), record_schema))]))
     docs = spark.read.text(path, wholetext=True)
-    inner = docs.select(F.explode(F.from_json("value", doc)).alias("d"))
-    entries = inner.select(F.posexplode(F.col("d")[root]))
-    return entries.select(F.col("key").alias(key_col), "value.*")
+    inner = docs.select(F.monotonically_increasing_id().alias("_doc"), F.explode(F.from_json("value", doc)).alias("d"))
+    return _last_of_each(inner.select("_doc", F.posexplode(F.col("d")[root])), key_col)
 
 
 def stop_entries(stop_feeds: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Table writers. Every writer replaces its target and can be read back with a schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from busclock import schemas
 
@@ -18,6 +19,9 @@ def write_partitioned(df: DataFrame, path: str, by, partitions: int = None, bala
     placeholder device number) over several tasks.
     """
     by = [by] if isinstance(by, str) else list(by)
+    # A folder name cannot tell an empty id from a missing one, so the ids stay
+    # in the files and the folders are named by copies, ``by_<column>``.
+    df, by = df.withColumns({f"by_{c}": F.col(c) for c in by}), [f"by_{c}" for c in by]
     if balance:
         out = df.hint("rebalance", *by)
     else:

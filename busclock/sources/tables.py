@@ -3,6 +3,7 @@
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from busclock import schemas
@@ -34,6 +35,16 @@ def read_table(spark: SparkSession, name_or_path: str, schema=None) -> DataFrame
     return df
 
 
+def read_if_exists(spark: SparkSession, path: str, schema=None):
+    """The Parquet table at ``path``, or None where nothing has been written yet; other faults are raised."""
+    try:
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def workspace(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
