@@ -2,11 +2,12 @@
 
 Documents with equal shingle sets form one class; links are sought between
 classes. Two similar sets always share one of the shingles that come first in
-a common order, so each such shingle has a tile of the classes that hold it.
-Within a tile only sizes in one band can be similar, hashed bitmaps bound the
+a common order, and have sizes in one band, so each such shingle and band has
+a tile of the classes that belong there. Within a tile hashed bitmaps bound the
 overlap from above, and what passes is decided by intersecting sorted arrays.
 """
 
+import math
 import zlib
 
 import numpy as np
@@ -80,6 +81,14 @@ def profiles(docs: DataFrame, k: int, percent: int, common: np.ndarray) -> DataF
     return docs.select("id", "text").mapInPandas(profile, "id bigint, n int, set_id bigint, sig binary, first array<bigint>")
 
 
+def size_bands(n, percent: int):
+    """The two bands a size belongs to; sizes that can reach ``percent`` of similarity share at least one."""
+    # A little wider than the ratio, so that rounding parts no pair at its very edge.
+    width = 1.0001 * math.log(100 / percent) if percent < 100 else 1.0
+    band = F.floor(F.log(n) / width).cast("int")
+    return F.array(band, band + 1)
+
+
 def may_link(n_a, n_b, differing, percent: int):
     """Whether sets of these sizes that differ in at least so many shingles can reach ``percent`` of similarity."""
     most = (n_a + n_b - differing) // 2
@@ -147,12 +156,16 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
     known = stored(profiles(docs, k, percent, common), "profiles")
     live = known.where("n > 0 and id is not null")
     # One id stands for each class of equal sets.
-    classes = stored(live.groupBy("set_id").agg(F.min("id").alias("rep"), F.first("n").alias("n"), F.first("sig").alias("sig")), "classes")
-
-    found_by = live.select("set_id", F.explode("first").alias("shingle"))
-    lists = (found_by.groupBy("shingle").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("_max"))
+    found = stored(live.groupBy("set_id").agg(F.min("id").alias("rep"), F.first("n").alias("n"), F.first("sig").alias("sig"),
+                                              F.first("first").alias("first")), "classes")
+    classes = found.drop("first")
+
+    # A list holds the classes of one size band that one shingle finds.
+    found_by = (found.select("set_id", F.explode("first").alias("shingle"), size_bands(F.col("n"), percent).alias("bands"))
+                .select("set_id", F.explode("bands").alias("band"), "shingle").select("set_id", F.xxhash64("shingle", "band").alias("list")))
+    lists = (found_by.groupBy("list").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("_max"))
              .where("centre <> _max").drop("_max"))
-    shared = stored(found_by.join(lists, "shingle").distinct(), "shared")
+    shared = stored(found_by.join(lists, "list"), "shared")
 
     # First the links to one class per list: they join most copies of a text
     # without looking at the pairs among them.
@@ -183,17 +196,17 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
 
 
 def _open_pairs(shared: DataFrame, classes: DataFrame, joined: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs of classes in different components that share a shingle and whose sizes and bitmaps allow a link."""
+    """Pairs of classes in different components that share a list and whose sizes and bitmaps allow a link."""
     grouped = classes.join(joined, F.col("rep") == F.col("node"), "left").select(
         "set_id", "rep", "n", "sig", F.coalesce("label", "rep").alias("label"))
-    members = shared.select("shingle", "set_id").join(grouped.select("set_id", "label"), "set_id")
-    open_lists = (members.groupBy("shingle").agg(F.min("label").alias("_min"), F.max("label").alias("_max"))
-                  .where("_min <> _max").select("shingle"))
-    tiles = tiled(shared.select("shingle", "set_id").join(open_lists, "shingle"), ["shingle"], F.col("set_id"), BLOCK).join(grouped, "set_id")
+    members = shared.select("list", "set_id").join(grouped.select("set_id", "label"), "set_id")
+    open_lists = (members.groupBy("list").agg(F.min("label").alias("_min"), F.max("label").alias("_max"))
+                  .where("_min <> _max").select("list"))
+    tiles = tiled(shared.select("list", "set_id").join(open_lists, "list"), ["list"], F.col("set_id"), BLOCK).join(grouped, "set_id")
 
     def compare(batches):
-        for rows in whole_groups(batches, ["shingle", "tile"]):
-            group, tile = rows["shingle"].to_numpy(), rows["tile"].to_numpy()
+        for rows in whole_groups(batches, ["list", "tile"]):
+            group, tile = rows["list"].to_numpy(), rows["tile"].to_numpy()
             cuts = np.flatnonzero((group[1:] != group[:-1]) | (tile[1:] != tile[:-1])) + 1
             label, rep, n, side, sig = (rows[c].to_numpy() for c in ("label", "rep", "n", "side", "sig"))
             pairs = set()
@@ -202,8 +215,8 @@ def _open_pairs(shared: DataFrame, classes: DataFrame, joined: DataFrame, percen
                 pairs |= _tile_pairs(label[lo:hi], rep[lo:hi], n[lo:hi].astype(np.int64), side[lo:hi] if split else None, sig[lo:hi], percent, nearest)
             yield pd.DataFrame(sorted(pairs), columns=["a", "b"])
 
-    return (tiles.select("shingle", "tile", "side", "label", "rep", "n", "sig").repartition("shingle", "tile")
-            .sortWithinPartitions("shingle", "tile", "n").mapInPandas(compare, "a bigint, b bigint").distinct())
+    return (tiles.select("list", "tile", "side", "label", "rep", "n", "sig").repartition("list", "tile")
+            .sortWithinPartitions("list", "tile", "n").mapInPandas(compare, "a bigint, b bigint").distinct())
 
 
 def _tile_pairs(label, rep, n, side, sig, percent: int, nearest: bool) -> set:
