@@ -24,6 +24,9 @@ from busclock.llm.tables import read_corpus, stored
 COMMON_SHINGLES = 50_000
 COMMON_SHARE = 0.002
 BLOCK = 1024
+# Pairs, and words of bitmaps, that a task compares at a time.
+PAIRS = 1_000_000
+WORDS = 1_000_000
 
 
 def common_shingles(docs: DataFrame, k: int) -> np.ndarray:
@@ -206,51 +209,85 @@ def _open_pairs(shared: DataFrame, classes: DataFrame, joined: DataFrame, percen
 
     def compare(batches):
         for rows in whole_groups(batches, ["list", "tile"]):
-            group, tile = rows["list"].to_numpy(), rows["tile"].to_numpy()
-            cuts = np.flatnonzero((group[1:] != group[:-1]) | (tile[1:] != tile[:-1])) + 1
-            label, rep, n, side, sig = (rows[c].to_numpy() for c in ("label", "rep", "n", "side", "sig"))
-            pairs = set()
-            for lo, hi in zip([0, *cuts], [*cuts, len(rows)]):
-                split = tile[lo] // 1_000_000 != tile[lo] % 1_000_000
-                pairs |= _tile_pairs(label[lo:hi], rep[lo:hi], n[lo:hi].astype(np.int64), side[lo:hi] if split else None, sig[lo:hi], percent, nearest)
-            yield pd.DataFrame(sorted(pairs), columns=["a", "b"])
+            yield pd.DataFrame(_tile_pairs(rows, percent, nearest), columns=["a", "b"])
 
     return (tiles.select("list", "tile", "side", "label", "rep", "n", "sig").repartition("list", "tile")
             .sortWithinPartitions("list", "tile", "n").mapInPandas(compare, "a bigint, b bigint").distinct())
 
 
-def _tile_pairs(label, rep, n, side, sig, percent: int, nearest: bool) -> set:
-    """Pairs of a tile that no link joins yet and whose bitmaps allow a link; or only the ``nearest`` one for each row.
+def _tile_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> np.ndarray:
+    """Pairs of ids within the tiles of ``rows`` that no link joins yet and whose bitmaps allow a link.
 
-    In a tile of two blocks only rows of different sides meet; the others meet elsewhere.
+    With ``nearest`` only the most alike partner of each row. In a tile of two
+    blocks only rows of different sides meet; the others meet elsewhere. Every
+    tile is compared at once: each row with the one after it, then the next,
+    for as long as the tile lasts and, sizes being in order, the sizes allow a link.
     """
-    pairs = set()
-    length = np.array([len(s) for s in sig])
-    for size in np.unique(length):
-        # Sizes within one band have bitmaps of this length or twice it.
-        near = np.flatnonzero((length == size) | (length == 2 * size))
-        bits = np.stack([_folded(sig[i], size) for i in near])
-        for x in np.flatnonzero(length[near] == size):
-            i = near[x]
-            fits = (100 * np.minimum(n[near], n[i]) >= percent * np.maximum(n[near], n[i])) & (label[near] != label[i])
-            if not nearest:
-                fits &= (length[near] > size) | (np.arange(len(near)) > x)
-            if side is not None:
-                fits &= side[near] != side[i]
-            y = np.flatnonzero(fits)
-            if len(y):
-                differing = np.bitwise_count(bits[y] ^ bits[x]).sum(1).astype(np.int64)
-                passed = may_link(n[i], n[near[y]], differing, percent)
-                if nearest and passed.any():
-                    passed = [np.where(passed, differing, np.iinfo(np.int64).max).argmin()]
-                for j in near[y[passed]]:
-                    pairs.add((min(int(rep[i]), int(rep[j])), max(int(rep[i]), int(rep[j]))))
-    return pairs
-
-
-def _folded(sig: bytes, size: int) -> np.ndarray:
-    words = np.frombuffer(sig, np.uint64)
-    return words if len(sig) == size else words[:len(words) // 2] ^ words[len(words) // 2:]
+    group, tile, label, n, side = (rows[c].to_numpy(np.int64) for c in ("list", "tile", "label", "n", "side"))
+    whole = tile // 1_000_000 == tile % 1_000_000
+    of_class, reps = pd.factorize(rows["rep"])
+    first = np.unique(of_class, return_index=True)[1]
+    sizes, bitmaps = n[first], Bitmaps(rows["sig"].to_numpy()[first])
+    best = np.full(len(rows), np.iinfo(np.int64).max)
+    held, count, found = [], 0, [np.zeros((0, 2), np.int64)]
+
+    def settle():
+        x, y = np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])
+        pairs, which = np.unique(np.minimum(of_class[x], of_class[y]) * len(reps) + np.maximum(of_class[x], of_class[y]), return_inverse=True)
+        a, b = pairs // len(reps), pairs % len(reps)
+        differing = bitmaps.differing(a, b)
+        passed = may_link(sizes[a], sizes[b], differing, percent)
+        if nearest:
+            ok = passed[which]
+            x, y, far = x[ok], y[ok], differing[which][ok] << 32
+            np.minimum.at(best, x, far | y)
+            np.minimum.at(best, y, far | x)
+        else:
+            found.append(np.stack((a[passed], b[passed]), 1))
+
+    at, step = np.arange(len(rows)), 1
+    while len(at):
+        at = at[at + step < len(rows)]
+        to = at + step
+        on = (group[at] == group[to]) & (tile[at] == tile[to]) & (100 * n[at] >= percent * n[to])
+        at, to, step = at[on], to[on], step + 1
+        fits = (label[at] != label[to]) & (whole[at] | (side[at] != side[to]))
+        held.append((at[fits], to[fits]))
+        count += int(fits.sum())
+        if count > PAIRS or not len(at):
+            settle()
+            held, count = [], 0
+    if nearest:
+        x = np.flatnonzero(best < np.iinfo(np.int64).max)
+        found.append(np.stack((of_class[x], of_class[best[x] & 0xFFFFFFFF]), 1))
+    return np.unique(np.sort(np.asarray(reps, np.int64)[np.concatenate(found)], axis=1), axis=0)
+
+
+class Bitmaps:
+    """Signatures of several classes, kept as one matrix for each length."""
+
+    def __init__(self, signatures):
+        self.length = np.array([len(s) // 8 for s in signatures], np.int64)
+        self.place = np.zeros(len(signatures), np.int64)
+        self.of = {}
+        for size in np.unique(self.length):
+            here = np.flatnonzero(self.length == size)
+            self.place[here] = np.arange(len(here))
+            self.of[size] = np.frombuffer(b"".join(signatures[i] for i in here), np.uint64).reshape(len(here), size)
+
+    def differing(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bits in which the classes ``a`` and ``b`` differ pair by pair, the longer bitmap folded to the shorter's length."""
+        out = np.zeros(len(a), np.int64)
+        longer = self.length[a] > self.length[b]
+        a, b = np.where(longer, b, a), np.where(longer, a, b)
+        kinds = self.length[a] * (1 << 32) + self.length[b]
+        for kind in np.unique(kinds):
+            short, long = int(kind) >> 32, int(kind) & 0xFFFFFFFF
+            folded = np.bitwise_xor.reduce(self.of[long].reshape(-1, long // short, short), axis=1)
+            here = np.flatnonzero(kinds == kind)
+            for part in np.array_split(here, len(here) * short // WORDS + 1):
+                out[part] = np.bitwise_count(self.of[short][self.place[a[part]]] ^ folded[self.place[b[part]]]).sum(1)
+        return out
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
