@@ -119,6 +119,58 @@ def test_held_out_documents_are_told_from_noise(spark):
     assert sum(got[i] for i in range(200, 300)) >= 95 and not any(got[i] for i in got if i >= 1000)
 
 
+def test_invented_words_are_told_from_trusted_ones(spark):
+    """Made-up texts: 800 common words, and as many invented ones that look like them."""
+    rnd = random.Random(4)
+    known, invented = ([head + "".join(rnd.choice("aeionrst") for _ in range(5)) for _ in range(800)] for head in "kv")
+    text = lambda of: " ".join(rnd.choice(of) for _ in range(80))
+    rows = [(i, text(known), "en") for i in range(400)] + [(1000 + i, text(invented), "en") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {r.doc_id: r.accepted for r in quality.score_quality(docs, docs.where("doc_id < 300"), "doc_id").collect()}
+    assert sum(got[i] for i in range(300, 400)) >= 95 and not any(got[i] for i in got if i >= 1000)
+
+
+def test_perplexity_matches_counts_over_all_words(spark):
+    rnd = random.Random(6)
+    vocabulary = [f"w{i}" + "!" * (i % 5) for i in range(700)]
+    texts = [" ".join(vocabulary[int(700 * rnd.random() ** 3)] for _ in range(rnd.randint(1, 60))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    grams = []
+    for t in texts:
+        w, row = ["<", "<", *t.split(), "<"], []
+        a, b = "<", "<"
+        for c in w[2:]:
+            row.append((a, b, "again" if c == b != "<" else c))
+            a, b = (a, b) if c == b != "<" else (b, c)
+        grams.append(row)
+    three = collections.Counter(g for row in grams for g in row)
+    two = collections.Counter(g[1:] for g in three)
+    one = collections.Counter(g[1:] for g in two)
+
+    def smoothed(counts, below):
+        k = collections.Counter(counts.values())
+        y = k[1] / (k[1] + 2 * k[2])
+        cut = [0] + [min(i, max(0.1, i - (i + 1) * y * k[i + 1] / k[i])) for i in (1, 2, 3)] if k[1] and k[2] and k[3] else [0, 0.5, 0.75, 1]
+        total, left = collections.Counter(), collections.Counter()
+        for g, n in counts.items():
+            total[g[:-1]] += n
+            left[g[:-1]] += cut[min(n, 3)]
+        return lambda g: (counts[g] - cut[min(counts[g], 3)] + left[g[:-1]] * below(g[1:])) / total[g[:-1]] if total[g[:-1]] else below(g[1:])
+
+    shape = lambda w: {"<": 0, "again": 1}[w] if w in ("<", "again") else quality.shape(w)
+    once = collections.Counter(shape(g[0]) for g, n in one.items() if n == 1)
+    new = lambda w: (once[shape(w)] + 0.5) / (sum(once.values()) + 32) / (len(one) + 1)
+    # What is left of the words' chances goes to new words.
+    alone = smoothed(one, lambda g: 0)
+    left = 1 - sum(alone(g) for g in one)
+    single = lambda g: alone(g) + left * new(g[0])
+    both = smoothed(three, smoothed(two, single))
+    p = lambda g: both(g) * (single(g[1:2]) if g[2] == "again" else 1)
+    model = quality._model(docs)
+    for r in quality._perplexities(docs, "doc_id", *model).collect():
+        assert r.perplexity == pytest.approx(np.exp(-np.mean([np.log(p(g)) for g in grams[r.doc_id]])), rel=1e-4)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert jaccard.similar_documents(empty, "doc_id", 4, 85).count() == 0
