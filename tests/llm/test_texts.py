@@ -109,6 +109,15 @@ def test_main_text_keeps_the_article_only(spark):
     assert [got[10 + i] for i in range(4)] == [f"Story {i}" for i in range(4)]
 
 
+def test_articles_in_marked_wrappers_are_kept(spark):
+    story, thread = "<article><p>Story</p><div class=share>Share</div></article>", "<div class=comments><article>Reply</article></div>"
+    bodies = [f"<div class='with-sidebar'>{story}{thread}</div>", f"<main><h1>Head</h1><div class='elementor-widget'>{story}</div></main>", story + thread,
+              f"<aside>{story}</aside>"]
+    rows = [(i, f"http://h{i}/", f"<body>{b}</body>") for i, b in enumerate(bodies)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert [got[i] for i in range(4)] == ["Story", "Head Story", "Story", ""]
+
+
 def test_held_out_documents_are_told_from_noise(spark):
     rnd = random.Random(2)
     good = lambda: " ".join(rnd.choice(["the", "old", "river", "runs", "to", "a", "quiet", "sea"]) for _ in range(60))
