@@ -24,8 +24,8 @@ DAY_SCHEMA = schemas.struct(("metric_year", schemas.I), ("metric_month", schemas
 
 
 def write_days(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by UTC day, replacing only the days present in ``df``."""
-    (df.repartition(*DAY_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write rows partitioned by UTC day, replacing only the days present in ``df``. Several tasks write a large day."""
+    (df.hint("rebalance", *DAY_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*DAY_KEYS).parquet(path))
 
 

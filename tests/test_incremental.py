@@ -1,7 +1,8 @@
 """A day-by-day build stopped part way and resumed equals an uninterrupted build."""
 
+from pyspark.sql import functions as F
 
-from busclock.plans.incremental import daily_travel_times, travel_times_resumable
+from busclock.plans.incremental import daily_travel_times, travel_times_resumable, write_days
 from busclock.plans.pipeline import Feeds, pipeline
 from busclock.sources.tables import job_folder
 from tests.helpers import multiset
@@ -30,3 +31,16 @@ def test_daily_replaces_one_day(spark, sf_small):
     second = multiset(daily_travel_times(spark, f, day, table).collect())
     want = multiset(r for r in travel.collect() if (r[4], r[5], r[6]) == (y, m, d))
     assert first == second == want
+
+
+def test_several_tasks_write_a_large_day(spark):
+    path, size = job_folder(spark, "tests", fresh=True) + "/days", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        write_days(spark.range(0, 100_000, 1, 8).select(
+            "id", F.rand(1).alias("x"), F.lit(2026).alias("metric_year"), F.lit(3).alias("metric_month"), F.lit(2).alias("metric_day")), path)
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.parquet(path)
+    assert written.count() == 100_000 and len(written.inputFiles()) > 1
