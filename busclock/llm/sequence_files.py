@@ -11,6 +11,7 @@ import json
 import os
 import re
 import uuid
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,27 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 BATCH_ROWS = 512
 # Bytes of text that one file is planned for.
 FILE_BYTES = 256 << 20
-# Runs of text whose ids a task remembers before it starts afresh.
-MEMORY = 500_000
+# Runs of text whose ids a Python process remembers before it starts afresh.
+MEMORY = 1_000_000
+# Characters that are encoded at a time.
+STEP = 1 << 20
+_ENCODERS = {}
 # White space by the Unicode property White_Space, which tokenizers go by.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+class Numbered(dict):
+    """Numbers its keys in the order in which they are first looked up, and lists the ``new`` ones."""
+
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, key) -> int:
+        self.new.append(key)
+        self[key] = number = len(self)
+        return number
+
+
 class Encoder:
     """Encodes texts with a ``tokenizers`` file, each distinct run of text only once.
 
@@ -55,26 +71,42 @@ class Encoder:
         self.forget()
 
     def forget(self):
-        self.codes = {}
+        self.codes = Numbered()
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: list) -> tuple:
         """Ids of all texts after one another, and how many each text has."""
         if len(self.codes) > MEMORY:
             self.forget()
+        self.codes.new = []
         runs = [self.runs.findall(t) for t in texts]
-        new = list({r for rs in runs for r in rs if r not in self.codes})
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(runs)), np.int64)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(self.codes.new, add_special_tokens=False)]
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, *found])
-        codes = np.array([self.codes[r] for rs in runs for r in rs], dtype=np.int64)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         sizes = self.starts[codes + 1] - self.starts[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         places = np.repeat(self.starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])
         return self.ids[places], np.diff(ends[np.cumsum([0, *map(len, runs)])])
 
 
+def load(path: str) -> Encoder:
+    """The encoder of a tokenizer file, made once per Python process."""
+    if path not in _ENCODERS:
+        _ENCODERS[path] = Encoder(path)
+    return _ENCODERS[path]
+
+
+def steps(keys: list, texts: list):
+    """The batch in parts of about ``STEP`` characters."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= STEP or i + 1 == len(texts):
+            yield keys[first:i + 1], texts[first:i + 1]
+            first, size = i + 1, 0
+
+
 class Packer:
     """Writes documents' ids to one Arrow file, a batch of full sequences at a time."""
 
@@ -167,7 +199,7 @@ def write_sequences(df: DataFrame, key: str, text: str, tokenizer: str, folder:
         packer = None
         for batch in batches:
             if packer is None:
-                encoder = Encoder(tokenizer)
+                encoder = load(tokenizer)
                 ids_type = pa.uint16() if max(end_id + 1, encoder.tokenizer.get_vocab_size()) <= 1 << 16 else pa.uint32()
                 number = TaskContext.get().partitionId()
                 files, base = _located(folder)
@@ -175,9 +207,9 @@ def write_sequences(df: DataFrame, key: str, text: str, tokenizer: str, folder:
                 name = f"{number:06d}-{uuid.uuid4().hex}.arrow"
                 sink = files.open_output_stream(f"{base}/{name}")
                 packer = Packer(sink, length, ids_type, batch.schema.field("_key").type)
-            ids, counts = encoder.encode(batch.column("_text").to_pylist())
-            closed = np.insert(ids, np.cumsum(counts), end_id)
-            packer.add(batch.column("_key").to_pylist(), closed, counts + 1)
+            for keys, texts in steps(batch.column("_key").to_pylist(), batch.column("_text").to_pylist()):
+                ids, counts = encoder.encode(texts)
+                packer.add(keys, np.insert(ids, np.cumsum(counts), end_id), counts + 1)
         if packer is not None:
             packer.close()
             sink.close()
