@@ -13,8 +13,10 @@ SIGNED_INTEGER = r"^-?[0-9]+\z"
 DIGITS = r"^[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
-# A JSON number as Spark spells it when read as text, or a plain decimal string.
-JSON_NUMBER = r"^([+-]?[0-9]+(\.[0-9]+)?|-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+)\z"
+# A plain decimal, or a very large or small JSON number as Spark spells it when
+# read as text: one digit before the point and a capital E. A JSON string such
+# as "1e3" is neither.
+JSON_NUMBER = r"^([+-]?[0-9]+(\.[0-9]+)?|-?[0-9]\.[0-9]+E-?[0-9]+)\z"
 
 
 def _c(x):

@@ -2,33 +2,33 @@
 
 A session ``[start, end]`` (inclusive) of vehicle ``userid`` owns the pings of
 that vehicle whose device time lies inside it. Joining on the vehicle alone
-makes every session meet every ping of its vehicle, and puts all pings of one
-vehicle into one task. Instead:
-
-1. Pings of vehicles that were never dispatched (the unconfigured ``0000``
-   placeholder can hold a third of all rows) are removed map-side by a
-   broadcast semi join with the dispatched vehicle numbers, whose size is checked.
-2. Pings get a time bucket (default one hour). Each session is paired with the
-   buckets in which its vehicle actually reported, found from the distinct
-   (vehicle, bucket) pairs, so sessions left open for days or with times in
-   seconds never explode into empty buckets.
-3. The pings are then equi-joined on (vehicle, bucket) with the exact time
-   range as a residual condition: the shuffle is keyed by vehicle and hour, so
-   a busy vehicle is spread over its hours and AQE can split what remains.
-
-Repeated session rows are joined once and multiplied afterwards. Sessions
-without pings, and pings outside every session, are found with semi and anti
-joins over the same shuffled inputs (Spark reuses those exchanges).
+makes every session meet every ping of its vehicle. Instead, time is cut into
+blocks whose length is a power of two:
+
+1. A session goes to the blocks just longer than itself, and so touches at most
+   two of them, whether it lasts minutes or was left open for years.
+2. A ping looks up one block for each block length that its vehicle's sessions
+   use, a handful, and there meets only sessions that are close in time. The
+   work grows in line with the pings and sessions of a vehicle, however long
+   its history is.
+3. Pings of vehicles that were never dispatched (the unconfigured ``0000``
+   placeholder can hold a third of all rows) have no block length to look up
+   and drop out first.
+
+The sessions are broadcast while their number is small (checked); beyond that
+both sides are shuffled by vehicle and block. Repeated session rows are joined
+once and multiplied afterwards.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from busclock.functions.timecols import HOUR_MS, floor_div
 from busclock.operators.broadcasting import broadcast_if_small
 
 SESSION_KEYS = ["userid", "sessionstarttime", "sessionendtime", "routeid"]
 PING_COLUMNS = ["longitude", "latitude", "timestamp", "vehicle_no"]
+# The shortest block is 2**22 ms, 70 minutes; the longest holds every time after (or before) the epoch.
+SHORTEST, LONGEST = 22, 63
 
 
 def session_multiset(dispatch: DataFrame) -> DataFrame:
@@ -42,52 +42,47 @@ def repeat_rows(df: DataFrame, copies: str = "_copies") -> DataFrame:
             .drop("_rep", copies))
 
 
+def _block(ms: str, level: str) -> Column:
+    """The number of the block of 2**level ms that holds an instant."""
+    return F.call_function("shiftright", F.col(ms), F.col(level))
+
+
+def session_blocks(sessions: DataFrame) -> DataFrame:
+    """Sessions with both bounds in order, once for each block they touch: ``_level`` and ``_block``."""
+    span = F.try_subtract("sessionendtime", "sessionstarttime")
+    level = F.least(F.greatest(F.length(F.bin(span)), F.lit(SHORTEST)), F.lit(LONGEST))
+    bounded = sessions.where(F.col("sessionstarttime") <= F.col("sessionendtime"))
+    touched = F.array_distinct(F.array(_block("sessionstarttime", "_level"), _block("sessionendtime", "_level")))
+    return (bounded.withColumn("_level", F.when(span.isNull(), F.lit(LONGEST)).otherwise(level))
+            .withColumn("_block", F.explode(touched)))
+
+
 class SessionPingJoin:
     """The shared pieces of the session-ping interval join, built once per plan."""
 
-    def __init__(self, dispatch: DataFrame, gps: DataFrame, bucket_ms: int = HOUR_MS,
-                 ping_cols=None):
-        self.bucket_ms = bucket_ms
+    def __init__(self, dispatch: DataFrame, gps: DataFrame, ping_cols=None):
         self.ping_cols = list(ping_cols or PING_COLUMNS)
         self.sessions = session_multiset(dispatch)
-        vehicles = dispatch.select(F.col("userid").alias("_v")).distinct()
-        vehicles = broadcast_if_small(vehicles)
-        self.vehicles = vehicles
-        keep = list(dict.fromkeys(self.ping_cols + ["vehicle_no", "timestamp"]))
-        self.all_pings = gps.select(*keep)
-        dispatched = self.all_pings.join(vehicles, F.col("vehicle_no") == F.col("_v"), "left_semi")
-        self.dispatched = dispatched
-        self.timed = (dispatched.where(F.col("timestamp").isNotNull())
-                      .withColumn("_bucket", floor_div("timestamp", bucket_ms)))
-        occupied = self.timed.select(F.col("vehicle_no").alias("_ov"), F.col("_bucket").alias("_ob")).distinct()
-        bounded = self.sessions.where(F.col("sessionstarttime").isNotNull()
-                                      & F.col("sessionendtime").isNotNull()
-                                      & (F.col("sessionstarttime") <= F.col("sessionendtime")))
-        self.session_buckets = (bounded.join(
-            occupied,
-            (F.col("userid") == F.col("_ov"))
-            & F.col("_ob").between(floor_div("sessionstarttime", bucket_ms),
-                                   floor_div("sessionendtime", bucket_ms)))
-            .select(*SESSION_KEYS, "_copies", F.col("_ob").alias("_sbucket")))
-
-    def _condition(self):
-        return ((F.col("userid") == F.col("vehicle_no")) & (F.col("_sbucket") == F.col("_bucket"))
-                & F.col("timestamp").between(F.col("sessionstarttime"), F.col("sessionendtime")))
+        self.pings = gps.select(*dict.fromkeys(self.ping_cols + ["vehicle_no", "timestamp"]))
+        blocks = session_blocks(self.sessions)
+        rows = blocks.count()
+        levels = broadcast_if_small(blocks.groupBy(F.col("userid").alias("_v")).agg(F.collect_set("_level").alias("_levels")), rows=rows)
+        looked_up = (self.pings.join(levels, F.col("vehicle_no") == F.col("_v"))
+                     .withColumn("_ping_level", F.explode("_levels")).drop("_v", "_levels"))
+        self.pairs = looked_up.join(
+            broadcast_if_small(blocks, rows=rows),
+            (F.col("vehicle_no") == F.col("userid")) & (F.col("_ping_level") == F.col("_level"))
+            & (_block("timestamp", "_ping_level") == F.col("_block"))
+            & F.col("timestamp").between(F.col("sessionstarttime"), F.col("sessionendtime")))
 
     def matched(self, multiply: bool = True) -> DataFrame:
         """Every (session row, ping row) pair in range, repeats multiplied."""
-        pairs = self.session_buckets.join(self.timed, self._condition(), "inner")
-        out = pairs.select(*SESSION_KEYS, "_copies", *self.ping_cols)
+        out = self.pairs.select(*SESSION_KEYS, "_copies", *self.ping_cols)
         return repeat_rows(out) if multiply else out
 
-    def sessions_with_pings(self) -> DataFrame:
-        """Distinct session keys that own at least one ping."""
-        return (self.session_buckets.join(self.timed, self._condition(), "left_semi")
-                .select(*SESSION_KEYS).distinct())
-
     def sessions_without_pings(self, multiply: bool = True) -> DataFrame:
         """Session rows that own no ping (null or reversed bounds included)."""
-        hit = self.sessions_with_pings().select(*[F.col(k).alias("_h_" + k) for k in SESSION_KEYS])
+        hit = self.pairs.select(*[F.col(k).alias("_h_" + k) for k in SESSION_KEYS]).distinct()
         cond = None
         for k in SESSION_KEYS:
             c = F.col(k).eqNullSafe(F.col("_h_" + k))
@@ -95,12 +90,17 @@ class SessionPingJoin:
         out = self.sessions.join(hit, cond, "left_anti")
         return repeat_rows(out) if multiply else out
 
+    def _owned(self) -> DataFrame:
+        """The vehicles and times at which some session owns the pings."""
+        return self.pairs.select(F.col("vehicle_no").alias("_ov"), F.col("timestamp").alias("_ot")).distinct()
+
+    def pings_in_sessions(self) -> DataFrame:
+        """Ping rows that at least one session owns, each once."""
+        return self.pings.join(self._owned(), (F.col("vehicle_no") == F.col("_ov")) & (F.col("timestamp") == F.col("_ot")), "left_semi")
+
     def pings_outside_sessions(self) -> DataFrame:
         """Ping rows that no session owns: undispatched vehicles, null times, or out of range."""
-        undispatched = self.all_pings.join(self.vehicles, F.col("vehicle_no") == F.col("_v"), "left_anti")
-        untimed = self.dispatched.where(F.col("timestamp").isNull())
-        unowned = (self.timed.join(self.session_buckets, self._condition(), "left_anti").drop("_bucket"))
-        return undispatched.unionByName(untimed).unionByName(unowned)
+        return self.pings.join(self._owned(), (F.col("vehicle_no") == F.col("_ov")) & (F.col("timestamp") == F.col("_ot")), "left_anti")
 
 
 def _session_side(df: DataFrame, ping_cols) -> DataFrame:
@@ -108,7 +108,7 @@ def _session_side(df: DataFrame, ping_cols) -> DataFrame:
                      *[F.lit(None).cast(t).alias(c) for c, t in ping_cols])
 
 
-def join_sessions(dispatch: DataFrame, gps: DataFrame, how: str = "left", bucket_ms: int = HOUR_MS,
+def join_sessions(dispatch: DataFrame, gps: DataFrame, how: str = "left",
                   ping_cols=None) -> DataFrame:
     """Interval join of sessions and pings: ``inner``, ``left`` (the default) or ``full``.
 
@@ -117,7 +117,7 @@ def join_sessions(dispatch: DataFrame, gps: DataFrame, how: str = "left", bucket
     pings gives one row per session row with null ping columns; with ``full``
     every ping outside all sessions gives one row with null session columns.
     """
-    j = SessionPingJoin(dispatch, gps, bucket_ms, ping_cols)
+    j = SessionPingJoin(dispatch, gps, ping_cols)
     types = dict(gps.dtypes)
     cols = j.ping_cols
     out = j.matched().select("sessionstarttime", "sessionendtime", "routeid", *cols)
@@ -132,6 +132,6 @@ def join_sessions(dispatch: DataFrame, gps: DataFrame, how: str = "left", bucket
     return out
 
 
-def join_sessions_full(dispatch: DataFrame, gps: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+def join_sessions_full(dispatch: DataFrame, gps: DataFrame) -> DataFrame:
     """Full outer interval join: matched pairs, sessions without pings, pings outside sessions."""
-    return join_sessions(dispatch, gps, "full", bucket_ms)
+    return join_sessions(dispatch, gps, "full")

@@ -1,36 +1,38 @@
-"""Exact nearest-stop matching at scale, with no cap on the distance.
-
-Each point is compared only with the stops of nearby grid cells instead of
-with every stop. Cells are cubes over 3-D Cartesian coordinates (km) of the
-sphere, so the grid has no poles or antimeridian: a chord is never longer
-than its arc, hence any stop outside the 27 cells around a point's cell is
-more than one cell width away. The best candidate found is therefore the
-true nearest stop whenever it lies within one cell width.
-
-Levels of growing width are tried in turn; a point resolved at one level
-skips the lookups of the next (its lookup key is null). The last level is
-wider than the Earth, so its neighbourhood holds every located stop and
-every point with coordinates gets an answer. Every
-level is a broadcast hash join when the index is small enough (checked), so
-the points are never shuffled. Ties go to the smallest stop id because the
-candidates are compared as (distance, stop_id) structs.
+"""Exact nearest-stop matching at scale, with or without a limit on the distance.
+
+Space is cut into small cubes over 3-D coordinates (km) of the sphere, so there
+are no poles or antimeridian to care for. An index lists for each cube the few
+stops that can be the nearest to a point inside it. Each point looks up its own
+cube and measures one distance per listed stop; the points are neither
+shuffled nor repeated while the index is small enough to broadcast (checked).
+
+With a limit, the index follows from the stops alone: a stop is listed in the
+cubes within its reach. Without one, it is made for the cubes in which points
+lie. Any stop near a cube bounds how far its nearest stop can be, and only stops
+within that bound are compared. Ties go to the smallest stop id.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from functools import reduce
 
-from busclock.functions.geo import haversine_km_prepared, round_km, unit_xyz_km
-from busclock.operators.broadcasting import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from busclock.functions.geo import haversine_km_prepared, unit_xyz_km
+from busclock.operators.broadcasting import DEFAULT_BROADCAST_ROWS
+from busclock.sources.tables import saved
 
-# Cell widths (km) of the successive grid levels; each is 4 times the last.
-# Small first cells keep the candidate lists short for the many points close
-# to a stop; a point resolved at one level skips the scans of the others.
-DEFAULT_LEVELS_KM = (0.15, 0.6, 2.4, 9.6, 38.4, 153.6, 614.4, 2457.6)
-# A cell width above the Earth's diameter (12742 km): every stop lies in a
-# cell next to every point, so this last level always holds all stops.
-GLOBAL_KM = 16384.0
+# Added to coordinates so that none is negative; more than the Earth's radius.
+SHIFT_KM = 6400.0
+# Edge of the cubes of points without a distance limit, and half their diagonal.
+CUBE_KM = 0.1
+HALF_KM = CUBE_KM * 3 ** 0.5 / 2
+# Edges of the cubes in which stops near a bound are looked up. The last is
+# wider than twice the Earth, so some edge suits every bound.
+EDGES_KM = [0.2 * 2 ** i for i in range(18)]
+# Kilometres that rounding errors of a distance stay below.
+ROUNDING_KM = 1e-6
+CUBE = ["_cx", "_cy", "_cz"]
+PLACE = ["_x", "_y", "_z"]
 
 
 def located_stops(stops: DataFrame) -> DataFrame:
@@ -39,114 +41,109 @@ def located_stops(stops: DataFrame) -> DataFrame:
             .select("stop_id", "lat_stop", "lon_stop"))
 
 
-def _candidate(df: DataFrame) -> F.Column:
-    """A stop as a candidate: id plus latitude and longitude in radians and the latitude cosine."""
-    return F.struct("stop_id", F.radians("lat_stop").alias("rlat"), F.radians("lon_stop").alias("rlon"),
-                    F.cos(F.radians("lat_stop")).alias("clat"))
+def _placed(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Add the 3-D coordinates ``PLACE``."""
+    return df.withColumns({name: c + SHIFT_KM for name, c in zip(PLACE, unit_xyz_km(lat, lon))})
+
+
+def _candidates(located: DataFrame) -> DataFrame:
+    """Stops with coordinates and ``stop``: the id and what its distance to a point is computed from."""
+    lat, lon = F.radians("lat_stop"), F.radians("lon_stop")
+    return _placed(located, "lat_stop", "lon_stop").select(
+        *PLACE, F.struct("stop_id", lat.alias("rlat"), lon.alias("rlon"), F.cos(lat).alias("clat")).alias("stop"))
 
 
-def _cells(x, y, z, width: float):
-    return [F.floor(c / F.lit(width)) for c in (x, y, z)]
+def _spread(df: DataFrame, reach, edge) -> DataFrame:
+    """Repeat each row for every cube of that ``edge`` which comes within ``reach`` of it on all axes."""
+    for place, cube in zip(PLACE, CUBE):
+        df = df.withColumn(cube, F.explode(F.sequence(F.floor((F.col(place) - reach) / edge), F.floor((F.col(place) + reach) / edge))))
+    return df
 
 
-def grid_index(stops: DataFrame, width_km: float, tag: str) -> DataFrame:
-    """One row per cell: the stops of the cell and its 26 neighbours as candidates."""
-    x, y, z = unit_xyz_km("lat_stop", "lon_stop")
-    cx, cy, cz = _cells(x, y, z, width_km)
-    off = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    return (stops
-            .select(_candidate(stops).alias("s"),
-                    cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-            .withColumn("dx", F.explode(off)).withColumn("dy", F.explode(off)).withColumn("dz", F.explode(off))
-            .groupBy((F.col("cx") + F.col("dx")).alias(f"{tag}x"), (F.col("cy") + F.col("dy")).alias(f"{tag}y"),
-                     (F.col("cz") + F.col("dz")).alias(f"{tag}z"))
-            .agg(F.array_sort(F.collect_list("s"), lambda a, b: F.when(a["stop_id"] < b["stop_id"], -1)
-                              .when(a["stop_id"] > b["stop_id"], 1).otherwise(0)).alias(f"{tag}c")))
+def _chord(a: list, b: list) -> Column:
+    return F.sqrt(reduce(lambda s, t: s + t, [(p - q) * (p - q) for p, q in zip(a, b)]))
 
 
-def _distances(cands, exclude=None):
-    """Distances (km) from the point in columns _prl, _pro, _pcl to each candidate, in list order.
+def _limited_index(located: DataFrame, max_km: float, edge: float) -> DataFrame:
+    """Per cube of that ``edge``: the stops that a point inside can have within ``max_km``."""
+    near = _spread(_candidates(located), F.lit(max_km + ROUNDING_KM), F.lit(edge))
+    return near.groupBy(*CUBE).agg(F.collect_list("stop").alias("_near"))
 
-    An excluded candidate gets an infinite distance, so positions still match the list.
+
+def _open_index(places: DataFrame, located: DataFrame, spare: int) -> DataFrame:
+    """Per cube that holds one of ``places``: every stop that can be the nearest to a point inside.
+
+    With ``spare`` stops in hand, the list still holds the nearest one after
+    that many stops were left out.
     """
-    def one(s):
-        d = haversine_km_prepared(F.col("_prl"), F.col("_pro"), F.col("_pcl"), s["rlat"], s["rlon"], s["clat"])
-        return d if exclude is None else F.when(s["stop_id"] == exclude, F.lit(float("inf"))).otherwise(d)
-    return F.transform(cands, one)
-
-
-def _prepare(points: DataFrame, lat: str, lon: str) -> DataFrame:
-    x, y, z = unit_xyz_km(lat, lon)
-    return points.withColumns({"_px": x, "_py": y, "_pz": z, "_prl": F.radians(lat), "_pro": F.radians(lon),
-                               "_pcl": F.cos(F.radians(lat))})
-
-
-def _apply_levels(cur: DataFrame, located: DataFrame, widths, has_point, excl, use_broadcast: bool,
-                  accept_last: bool, prefix: str = "_g"):
-    """Probe the grid levels in turn; returns the frame and its per-level best columns."""
-    best_cols = []
-    resolved = F.lit(False)
-    for i, w in enumerate(widths):
-        tag = f"{prefix}{i}"
-        idx = grid_index(located, w, tag)
-        if use_broadcast:
-            idx = F.broadcast(idx)
-        want = has_point & ~resolved
-        keys = _cells(F.col("_px"), F.col("_py"), F.col("_pz"), w)
-        cur = cur.withColumns({f"{tag}kx": F.when(want, keys[0]), f"{tag}ky": F.when(want, keys[1]),
-                               f"{tag}kz": F.when(want, keys[2])})
-        cur = cur.join(idx, (F.col(f"{tag}kx") == F.col(f"{tag}x")) & (F.col(f"{tag}ky") == F.col(f"{tag}y"))
-                       & (F.col(f"{tag}kz") == F.col(f"{tag}z")), "left")
-        # The candidate scan is staged in its own column and only referenced
-        # afterwards, so the optimizer never copies the expensive expression.
-        cur = cur.withColumn(f"{tag}ds", _distances(F.col(f"{tag}c"), excl))
-        cur = cur.withColumn(f"{tag}m", F.array_min(f"{tag}ds"))
-        # Candidates are sorted by stop id, so the first position of the least
-        # distance is the smallest id among equally near stops.
-        cur = cur.withColumn(f"{tag}r", F.when(F.col(f"{tag}m") < F.lit(float("inf")), F.struct(
-            F.col(f"{tag}m").alias("d"),
-            F.element_at(F.col(f"{tag}c"), F.array_position(f"{tag}ds", F.col(f"{tag}m")).cast("int"))["stop_id"]
-            .alias("stop_id"))))
-        raw = F.col(f"{tag}r")
-        last = accept_last and i == len(widths) - 1
-        cur = cur.withColumn(f"{tag}b", raw if last else F.when(raw["d"] <= F.lit(w), raw))
-        cur = cur.drop(f"{tag}r", f"{tag}ds", f"{tag}m", f"{tag}x", f"{tag}y", f"{tag}z", f"{tag}c",
-                       f"{tag}kx", f"{tag}ky", f"{tag}kz")
-        best_cols.append(f"{tag}b")
-        resolved = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in best_cols])
-    return cur, best_cols, resolved
+    edges = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(e).alias("km")) for i, e in enumerate(EDGES_KM)])
+    stops = _candidates(located).withColumn("_edge", F.explode(edges)).withColumns(
+        {c: F.floor(F.col(p) / F.col("_edge.km")) for c, p in zip(CUBE, PLACE)}).withColumn("_level", F.col("_edge.level"))
+    keys = ["_level", *CUBE]
+    cubes = (places.select(*[F.floor(F.col(p) / CUBE_KM).alias("_own" + p) for p in PLACE]).distinct()
+             .withColumns({p: (F.col("_own" + p) + 0.5) * CUBE_KM for p in PLACE}))
+    own = ["_own" + p for p in PLACE]
+    # Two stops of each larger cube, if it has two, serve as landmarks: the nearest stop is no farther than they are.
+    mark = F.struct("stop.stop_id", *PLACE)
+    marks = stops.groupBy(*keys).agg(F.min(mark).alias("_a"), F.max(mark).alias("_b"))
+    to = lambda m: _chord([F.col(p) for p in PLACE], [F.col(f"{m}.{p}") for p in PLACE])
+    bound = F.when(F.col("_a.stop_id") != F.col("_b.stop_id"), F.greatest(to("_a"), to("_b"))) if spare else F.least(to("_a"), to("_b"))
+    seen = cubes.withColumn("_edge", F.explode(edges)).withColumns(
+        {c: F.floor(F.col(p) / F.col("_edge.km")) for c, p in zip(CUBE, PLACE)}).withColumn("_level", F.col("_edge.level"))
+    reach = (seen.join(marks, keys).groupBy(*own, *PLACE).agg(F.min(bound).alias("_bound")).where(F.col("_bound").isNotNull())
+             .withColumn("_reach", F.col("_bound") + 2 * HALF_KM + ROUNDING_KM))
+    fit = F.filter(edges, lambda e: e["km"] >= 2 * F.col("_reach"))[0]
+    search = _spread(reach.withColumn("_fit", fit).withColumn("_level", F.col("_fit.level")), F.col("_reach"), F.col("_fit.km"))
+    there = stops.select(*keys, "stop", F.struct(*PLACE).alias("_at"))
+    found = (search.join(there, keys).withColumn("_km", to("_at")).where(F.col("_km") <= F.col("_reach")))
+    by_distance = Window.partitionBy(*own).orderBy("_km").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = found.withColumn("_least", F.nth_value("_km", spare + 1).over(by_distance))
+    found = found.where(F.col("_least").isNull() | (F.col("_km") <= F.col("_least") + 2 * HALF_KM + ROUNDING_KM))
+    return found.groupBy(*[F.col(o).alias(c) for o, c in zip(own, CUBE)]).agg(F.collect_list("stop").alias("_near"))
 
 
 def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                 max_km: float = None, levels=DEFAULT_LEVELS_KM, out_id: str = "stop_id",
-                 out_km: str = "distance_km", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 exclude_id: str = None) -> DataFrame:
+                 max_km: float = None, out_id: str = "stop_id", out_km: str = "distance_km",
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS, exclude_id: str = None, near_only: bool = False,
+                 places: DataFrame = None) -> DataFrame:
     """Add the nearest located stop (``out_id``) and its haversine distance in km (``out_km``).
 
     Points with a null coordinate get nulls. With ``max_km`` only stops within
-    that distance are wanted: a single level as wide as the radius decides it
-    exactly and farther matches are returned as nulls. Without it, the search
-    never gives up: the last level holds every stop. ``exclude_id`` names a column whose stop is never a candidate (to
-    find a stop's nearest other stop).
+    that distance count, and ``near_only`` drops the points that have none.
+    ``exclude_id`` names a column whose stop is never a candidate (to find a
+    stop's nearest other stop). Without ``max_km`` the points are read once more
+    to see where they lie; ``places`` may name a cheaper table with the same
+    coordinate columns that covers them.
     """
-    excl = F.col(exclude_id) if exclude_id else None
     located = located_stops(stops)
-    n_stops = located.count()
-    use_broadcast = n_stops * 27 <= broadcast_rows
     has_point = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    cur = _prepare(points, lat, lon)
-    if max_km is not None:
-        widths = [max(max_km, 1e-3)]
-        cur, best_cols, _ = _apply_levels(cur, located, widths, has_point, excl, use_broadcast, False)
-        found = F.coalesce(*[F.col(b) for b in best_cols])
-        found = F.when(found["d"] <= F.lit(max_km), found)
+    if max_km is None:
+        edge = CUBE_KM
+        held = _placed((points if places is None else places).where(has_point), lat, lon)
+        index = saved(_open_index(held, located, 1 if exclude_id else 0), "nearest-stops")
+        rows = index.agg(F.sum(F.size("_near"))).first()[0] or 0
     else:
-        cur, best_cols, _ = _apply_levels(cur, located, list(levels) + [GLOBAL_KM], has_point, excl,
-                                          use_broadcast, True)
-        found = F.coalesce(*[F.col(b) for b in best_cols])
-    cur = cur.withColumn("_found", found)
-    cur = cur.withColumns({out_id: F.col("_found.stop_id"), out_km: F.col("_found.d")})
-    return cur.drop("_found", "_px", "_py", "_pz", "_prl", "_pro", "_pcl", *best_cols)
+        edge = max(4 * max_km, 1e-3)
+        index = _limited_index(located, max_km, edge)
+        rows = 8 * located.count()
+    index = index.select(*[F.col(c).alias("_i" + c) for c in CUBE], "_near")
+    keys = [F.floor((c + SHIFT_KM) / edge) for c in unit_xyz_km(lat, lon)]
+    if rows <= broadcast_rows:
+        index = F.broadcast(index)
+    elif not near_only:
+        # Points without coordinates match nothing: any key below 0 will do, and different ones spread them.
+        keys = [F.when(has_point, k).otherwise(-1 - F.pmod(F.xxhash64(*points.columns), F.lit(1 << 20))) for k in keys]
+    found = points.withColumns({**dict(zip(CUBE, keys)), "_rlat": F.radians(lat), "_rlon": F.radians(lon)}).withColumn("_clat", F.cos("_rlat"))
+    found = found.join(index, reduce(lambda a, b: a & b, [F.col(c) == F.col("_i" + c) for c in CUBE]), "inner" if near_only else "left")
+    listed = F.filter("_near", lambda s: s["stop_id"] != F.col(exclude_id)) if exclude_id else F.col("_near")
+    best = F.array_min(F.transform(listed, lambda s: F.struct(
+        haversine_km_prepared(F.col("_rlat"), F.col("_rlon"), F.col("_clat"), s["rlat"], s["rlon"], s["clat"]).alias("km"), s["stop_id"].alias("id"))))
+    # Exploding the one result keeps filters on it from being planned as a second computation of all distances.
+    found = found.select(*[F.col(f"`{c}`") for c in points.columns], F.explode(F.array(best)).alias("_best"))
+    if max_km is not None:
+        near = F.col("_best.km") <= max_km
+        found = found.where(near) if near_only else found.withColumn("_best", F.when(near, F.col("_best")))
+    return found.withColumns({out_id: F.col("_best.id"), out_km: F.col("_best.km")}).drop("_best")
 
 
 def attach_stop_details(df: DataFrame, stops: DataFrame, key: str = "stop_id",
@@ -166,10 +163,3 @@ def argmin(df: DataFrame, keys, value: str, by: str, out: str = None) -> DataFra
     keys = [keys] if isinstance(keys, str) else list(keys)
     clean = df.where(F.col(by).isNotNull() & ~F.isnan(F.col(by)))
     return clean.groupBy(*keys).agg(F.min(F.struct(F.col(by), F.col(value)))[value].alias(out or value))
-
-
-def match_with_distance(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                        max_km: float = None) -> DataFrame:
-    """Nearest stop plus its rounded distance (km to 3 decimals, halves to even) as ``distance``."""
-    m = nearest_stop(points, stops, lat, lon, max_km=max_km)
-    return m.withColumn("distance", round_km(F.col("distance_km"))).drop("distance_km")

@@ -17,7 +17,7 @@ from busclock.functions.timecols import DAY_MS, floor_div
 from busclock.plans.pipeline import Feeds, at_stop_visits, travel_times
 from busclock.sources.feeds import clean_sessions
 from busclock.sources.sinks import read_parquet
-from busclock.sources.tables import RAW_SCHEMAS, job_folder, read_if_exists, read_raw
+from busclock.sources.tables import RAW_SCHEMAS, job_folder, read_if_exists, read_raw, saved
 
 DAY_KEYS = ["metric_year", "metric_month", "metric_day"]
 DAY_SCHEMA = schemas.struct(("metric_year", schemas.I), ("metric_month", schemas.I), ("metric_day", schemas.I))
@@ -52,14 +52,16 @@ def travel_times_resumable(spark: SparkSession, f: Feeds, out: str, max_days: in
         day_visits = visits.where((F.col("metric_year") == y) & (F.col("metric_month") == m) & (F.col("metric_day") == d))
         write_days(travel_times(edges, day_visits), travel_path)
         spark.createDataFrame([(y, m, d)], DAY_SCHEMA).write.mode("append").parquet(f"{done_path}/days")
-    return read_parquet(spark, travel_path, schemas.TRAVEL_TIMES)
+    # Without any visit no day is written.
+    written = read_if_exists(spark, travel_path, schemas.TRAVEL_TIMES)
+    return (spark.createDataFrame([], schemas.TRAVEL_TIMES) if written is None else written).select(*schemas.names(schemas.TRAVEL_TIMES))
 
 
 def daily_travel_times(spark: SparkSession, f: Feeds, day: str, table: str) -> DataFrame:
     """Recompute the travel times of UTC ``day`` (YYYY-MM-DD) and replace only its partition of ``table``."""
     d0 = spark.range(1).select(F.unix_date(F.to_date(F.lit(day))).alias("d")).collect()[0]["d"] * DAY_MS
     gps = f.gps.where((F.col("timestamp") >= d0) & (F.col("timestamp") < d0 + DAY_MS))
-    rows = travel_times(f.edges, at_stop_visits(f.dispatch, gps, f.stops))
+    rows = travel_times(f.edges, saved(at_stop_visits(f.dispatch, gps, f.stops), "visits"))
     y, m, dd = (int(x) for x in day.split("-"))
     # Written by its path, the day is replaced even when no row is left for it.
     rows.drop(*DAY_KEYS).write.mode("overwrite").parquet(f"{table}/metric_year={y}/metric_month={m}/metric_day={dd}")

@@ -13,15 +13,16 @@ from busclock.functions.geo import round_km
 from busclock.functions.timecols import with_calendar_parts
 from busclock.operators.columns import filter_at_stop, flag_at_stop
 from busclock.operators.edges import route_edges as _route_edges
-from busclock.operators.intervals import join_sessions
+from busclock.operators.intervals import SessionPingJoin, join_sessions
 from busclock.operators.nearest import attach_stop_details, nearest_stop
 from busclock.operators.pairing import pair_edge_visits
 from busclock.sources.documents import convert_routes, convert_stops
 from busclock.sources.feeds import ingest_dispatch, ingest_gps
-from busclock.sources.sinks import read_csv, read_parquet, write_csv, write_partitioned, write_time_partitioned
-from busclock.sources.tables import job_folder, read_raw
+from busclock.sources.sinks import read_csv, read_partitioned, write_csv, write_partitioned
+from busclock.sources.tables import job_folder, read_raw, saved
 
 AT_STOP_KM = 0.03
+VISIT_FOLDERS = ["metric_year", "metric_month", "metric_day", "metric_hour", "routeid"]
 
 
 class Feeds:
@@ -34,6 +35,10 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
+    def folder(self, job: str) -> str:
+        """Where ``job`` writes its table of these feeds; feeds from elsewhere have another place."""
+        return job_folder(self.spark, job, source=self.data_dir)
+
     @property
     def dispatch(self) -> DataFrame:
         return ingest_dispatch(self.raw("dispatch_sessions"))
@@ -55,20 +60,28 @@ class Feeds:
         return _route_edges(self.routes)
 
 
-def matched_pings(dispatch: DataFrame, gps: DataFrame, stops: DataFrame, max_km: float = None) -> DataFrame:
+def matched_pings(dispatch: DataFrame, gps: DataFrame, stops: DataFrame) -> DataFrame:
     """Every in-session ping with its session's route, nearest stop and rounded distance.
 
-    Sessions without pings keep one row with null ping and stop columns. With
-    ``max_km`` only matches within that distance keep their stop (used when
-    only at-stop rows are wanted downstream).
+    Sessions without pings keep one row with null ping and stop columns.
     """
-    pairs = join_sessions(dispatch, gps, "left")
-    m = nearest_stop(pairs, stops, max_km=max_km)
+    m = nearest_stop(join_sessions(dispatch, gps, "left"), stops, places=gps)
     m = attach_stop_details(m, stops)
     return m.select(*schemas.names(schemas.SESSION_PINGS), "stop_id", "name", "lat_stop", "lon_stop",
                     round_km(F.col("distance_km")).alias("distance"))
 
 
+def pings_at_stops(gps: DataFrame, stops: DataFrame, radius_km: float = AT_STOP_KM) -> DataFrame:
+    """Pings whose nearest stop lies within ``radius_km`` after rounding, with its ``stop_id`` and ``distance``.
+
+    The search goes no farther than the radius and drops all other pings before
+    anything is shuffled.
+    """
+    near = nearest_stop(gps, stops, max_km=radius_km, near_only=True)
+    near = near.withColumn("distance", round_km(F.col("distance_km"))).drop("distance_km")
+    return filter_at_stop(flag_at_stop(near, radius_km))
+
+
 def stop_visits(matched: DataFrame, radius_km: float = AT_STOP_KM, tz: str = "UTC") -> DataFrame:
     """Matched pings within ``radius_km`` of their stop, tagged with calendar parts of their time."""
     v = filter_at_stop(flag_at_stop(matched, radius_km))
@@ -83,94 +96,96 @@ def travel_times(edges: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def at_stop_visits(dispatch: DataFrame, gps: DataFrame, stops: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Stop visits straight from typed feeds, searching stops only as far as the radius needs."""
-    return stop_visits(matched_pings(dispatch, gps, stops, max_km=AT_STOP_KM), AT_STOP_KM, tz)
+    """Stop visits straight from typed feeds: the pings at stops, once for each session that owns them."""
+    near = pings_at_stops(gps.select("vehicle_no", "timestamp", "latitude", "longitude"), stops)
+    owned = SessionPingJoin(dispatch, near, ["vehicle_no", "timestamp", "stop_id", "distance"]).matched()
+    return stop_visits(attach_stop_details(owned, stops), AT_STOP_KM, tz)
+
+
+def feeds_to_travel_times(dispatch: DataFrame, gps: DataFrame, stops: DataFrame, routes: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Typed feeds in, travel-time rows out. The visits are written once, then paired from that table."""
+    visits = saved(at_stop_visits(dispatch, gps, stops, tz), "visits")
+    return travel_times(_route_edges(routes), visits)
 
 
 def pipeline(dispatch_raw: DataFrame, gps_raw: DataFrame, stop_feeds: DataFrame, route_feeds: DataFrame,
              tz: str = "UTC") -> DataFrame:
-    """Raw feeds in, travel-time rows out, as one lazy plan."""
-    stops = convert_stops(stop_feeds)
-    visits = at_stop_visits(ingest_dispatch(dispatch_raw), ingest_gps(gps_raw), stops, tz)
-    return travel_times(_route_edges(convert_routes(route_feeds)), visits)
+    """Raw feeds in, travel-time rows out."""
+    return feeds_to_travel_times(ingest_dispatch(dispatch_raw), ingest_gps(gps_raw), convert_stops(stop_feeds),
+                                 convert_routes(route_feeds), tz)
 
 
 # ---------------------------------------------------------------- jobs
 
 
+def _written(f: Feeds, job: str, df: DataFrame, schema, by) -> DataFrame:
+    """Replace the job's partitioned table by ``df`` and return the written rows."""
+    path = f.folder(job)
+    write_partitioned(df, path, by)
+    return read_partitioned(f.spark, path, schema, by)
+
+
 def matched_pings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write matched pings partitioned by route and return the written rows."""
     f = Feeds(spark, data_dir)
-    path = job_folder(spark, "matched_pings")
-    write_partitioned(matched_pings(f.dispatch, f.gps, f.stops), path, "routeid")
-    return read_parquet(spark, path, schemas.MATCHED_PINGS)
+    rows = saved(matched_pings(f.dispatch, f.gps, f.stops), "matches")
+    return _written(f, "matched_pings", rows, schemas.MATCHED_PINGS, "routeid")
 
 
 def route_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the numbered route edges partitioned by route and return them."""
-    path = job_folder(spark, "route_edges")
-    write_partitioned(Feeds(spark, data_dir).edges, path, "route_id")
-    return read_parquet(spark, path, schemas.ROUTE_EDGES)
+    f = Feeds(spark, data_dir)
+    return _written(f, "route_edges", f.edges, schemas.ROUTE_EDGES, "route_id")
 
 
 def stop_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write stop visits partitioned by year, month, day, hour and route, and return them."""
     f = Feeds(spark, data_dir)
-    path = job_folder(spark, "stop_visits")
-    write_time_partitioned(at_stop_visits(f.dispatch, f.gps, f.stops), path)
-    return read_parquet(spark, path, schemas.STOP_VISITS)
+    visits = saved(at_stop_visits(f.dispatch, f.gps, f.stops), "visits")
+    return _written(f, "stop_visits", visits, schemas.STOP_VISITS, VISIT_FOLDERS)
 
 
-def travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write travel times as header CSV, replacing the folder, and return the written rows."""
+def _travel_times_csv(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     f = Feeds(spark, data_dir)
-    path = job_folder(spark, "travel_times")
-    write_csv(pipeline(f.raw("dispatch_sessions"), f.raw("gps_pings"), f.raw("stop_feeds"),
-                       f.raw("route_feeds")), path)
+    path = f.folder(job)
+    write_csv(feeds_to_travel_times(f.dispatch, f.gps, f.stops, f.routes), path)
     return read_csv(spark, path, schemas.TRAVEL_TIMES)
 
 
+def travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write travel times as header CSV, replacing the folder, and return the written rows."""
+    return _travel_times_csv(spark, data_dir, "travel_times")
+
+
 def feeds_to_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain as one entry point: raw feeds in, travel-time CSV out."""
-    f = Feeds(spark, data_dir)
-    path = job_folder(spark, "feeds_to_travel_times")
-    write_csv(pipeline(f.raw("dispatch_sessions"), f.raw("gps_pings"), f.raw("stop_feeds"),
-                       f.raw("route_feeds")), path)
-    return read_csv(spark, path, schemas.TRAVEL_TIMES)
+    return _travel_times_csv(spark, data_dir, "feeds_to_travel_times")
 
 
 def convert_stops_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flat stop table as header CSV and return it.
-
-    The table itself is returned rather than the CSV read back, because CSV
-    cannot tell an empty name from a missing one.
-    """
-    path = job_folder(spark, "convert_stops")
-    stops = Feeds(spark, data_dir).stops
-    write_csv(stops, path)
-    return stops
+    """Write the flat stop table as header CSV and return it as read back."""
+    f = Feeds(spark, data_dir)
+    write_csv(f.stops, f.folder("convert_stops"))
+    return read_csv(spark, f.folder("convert_stops"), schemas.STOPS)
 
 
 def convert_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flat route table as header CSV and return it."""
-    path = job_folder(spark, "convert_routes")
-    routes = Feeds(spark, data_dir).routes
-    write_csv(routes, path)
-    return routes
+    """Write the flat route table as header CSV and return it as read back."""
+    f = Feeds(spark, data_dir)
+    write_csv(f.routes, f.folder("convert_routes"))
+    return read_csv(spark, f.folder("convert_routes"), schemas.ROUTES)
 
 
 def ingest_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed dispatch sessions partitioned by vehicle and return them."""
-    path = job_folder(spark, "ingest_dispatch")
-    write_partitioned(Feeds(spark, data_dir).dispatch, path, "userid")
-    return read_parquet(spark, path, schemas.DISPATCH)
+    f = Feeds(spark, data_dir)
+    return _written(f, "ingest_dispatch", f.dispatch, schemas.DISPATCH, "userid")
 
 
 def ingest_gps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed GPS pings partitioned by vehicle and return them."""
-    path = job_folder(spark, "ingest_gps")
-    write_partitioned(Feeds(spark, data_dir).gps, path, "vehicle_no", balance=True)
-    return read_parquet(spark, path, schemas.GPS)
+    f = Feeds(spark, data_dir)
+    return _written(f, "ingest_gps", f.gps, schemas.GPS, "vehicle_no")
 
 
 def ingest_feeds(spark: SparkSession, dispatch_raw: DataFrame, gps_raw: DataFrame, stop_feeds: DataFrame,
@@ -187,8 +202,8 @@ def ingest_feeds(spark: SparkSession, dispatch_raw: DataFrame, gps_raw: DataFram
     counts = None
     for name, df, key, schema in tables:
         path = f"{out_dir}/{name}"
-        write_partitioned(df, path, key, balance=key == "vehicle_no")
-        c = read_parquet(spark, path, schema).groupBy().count().select(
+        write_partitioned(df, path, key)
+        c = read_partitioned(spark, path, schema, key).groupBy().count().select(
             F.lit(name).alias("table"), F.col("count").alias("rows"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
@@ -198,4 +213,4 @@ def ingest_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four feeds into the typed raw layer and report the rows of each table."""
     f = Feeds(spark, data_dir)
     return ingest_feeds(spark, f.raw("dispatch_sessions"), f.raw("gps_pings"), f.raw("stop_feeds"),
-                        f.raw("route_feeds"), job_folder(spark, "ingest_feeds"))
+                        f.raw("route_feeds"), f.folder("ingest_feeds"))

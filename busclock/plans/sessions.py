@@ -9,14 +9,12 @@ Per-session windows are bounded by the 24-hour session length.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from busclock.functions.geo import round_km
 from busclock.functions.timecols import DAY_MS, HOUR_MS, floor_div, utc_hour_start
 from busclock.operators.broadcasting import broadcast_if_small
 from busclock.operators.edges import route_edges
 from busclock.operators.intervals import SessionPingJoin
-from busclock.operators.nearest import nearest_stop
 from busclock.operators.sequences import with_previous
-from busclock.plans.pipeline import AT_STOP_KM, Feeds
+from busclock.plans.pipeline import Feeds, pings_at_stops
 from busclock.sources.feeds import clean_sessions, valid_pings
 
 SESSION = ["vehicle_no", "routeid", "sessionstarttime", "sessionendtime"]
@@ -44,9 +42,8 @@ def session_pings(sessions: DataFrame, gps: DataFrame, ping_cols=("timestamp", "
 
 def at_stop_pings(sessions: DataFrame, gps: DataFrame, stops: DataFrame) -> DataFrame:
     """Session pings whose nearest stop is within 30 m after rounding: session keys, timestamp, stop_id."""
-    m = nearest_stop(session_pings(sessions, gps), stops, max_km=AT_STOP_KM)
-    return (m.withColumn("distance", round_km("distance_km"))
-            .where(F.col("distance") < AT_STOP_KM).select(*SESSION, "timestamp", "stop_id"))
+    near = pings_at_stops(gps.select("vehicle_no", "timestamp", "latitude", "longitude"), stops)
+    return session_pings(sessions, near, ("timestamp", "stop_id")).select(*SESSION, "timestamp", "stop_id")
 
 
 def stop_dwell_times(sessions: DataFrame, gps: DataFrame, stops: DataFrame) -> DataFrame:
@@ -240,8 +237,7 @@ def off_session_pings(sessions: DataFrame, gps: DataFrame) -> DataFrame:
     """Per vehicle number and UTC day: valid ping rows inside and outside its sessions."""
     p = valid_pings(gps)
     j = SessionPingJoin(_as_dispatch(sessions), p, ping_cols=["vehicle_no", "timestamp"])
-    inside = j.timed.join(j.session_buckets, j._condition(), "left_semi")
-    ins = inside.groupBy("vehicle_no", floor_div("timestamp", DAY_MS).alias("_day")).agg(F.count(F.lit(1)).alias("inside"))
+    ins = j.pings_in_sessions().groupBy("vehicle_no", floor_div("timestamp", DAY_MS).alias("_day")).agg(F.count(F.lit(1)).alias("inside"))
     tot = p.groupBy("vehicle_no", floor_div("timestamp", DAY_MS).alias("_day")).agg(F.count(F.lit(1)).alias("_all"))
     out = tot.join(ins, ["vehicle_no", "_day"], "left")
     return out.select("vehicle_no", F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),

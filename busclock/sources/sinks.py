@@ -1,37 +1,56 @@
 """Table writers. Every writer replaces its target and can be read back with a schema."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from busclock import schemas
+from busclock.operators.broadcasting import broadcast_if_small
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "lineSep": "\n"}
+# A missing value is written as nothing and an empty text as two quotes. Read
+# with a null marker that no text holds, the two stay apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0"}
+# Rows that one task writes of one partition key.
+ROWS_PER_FILE = 5_000_000
+# Put before text ids in folder names, which cannot tell an empty name from a missing one.
+ID_PREFIX = "id-"
+
 
+def _folders(schema: T.StructType, by: list) -> dict:
+    """Name of the folder column of each partition column: its own for numbers and dates, a copy's for text."""
+    return {c: f"by_{c}" if isinstance(schema[c].dataType, T.StringType) else c for c in by}
 
-def write_partitioned(df: DataFrame, path: str, by, partitions: int = None, balance: bool = False) -> None:
+
+def write_partitioned(df: DataFrame, path: str, by, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write Parquet partitioned by ``by``, replacing the whole table.
 
-    Rows are first hash-partitioned on the partition keys so each task writes
-    the files of a few key values instead of every task writing every value.
-    With ``balance`` the rows are rebalanced instead: adaptive execution then
-    splits a key holding a large share of the rows (such as an unconfigured
-    placeholder device number) over several tasks.
+    The rows of a key go to one task, so that it writes few files; a key with
+    more than ``rows_per_file`` rows is dealt to as many tasks as it has such
+    portions. ``df`` is read twice, first only for its key columns.
     """
     by = [by] if isinstance(by, str) else list(by)
-    # A folder name cannot tell an empty id from a missing one, so the ids stay
-    # in the files and the folders are named by copies, ``by_<column>``.
-    df, by = df.withColumns({f"by_{c}": F.col(c) for c in by}), [f"by_{c}" for c in by]
-    if balance:
-        out = df.hint("rebalance", *by)
-    else:
-        out = df.repartition(partitions, *by) if partitions else df.repartition(*by)
-    out.write.mode("overwrite").partitionBy(*by).parquet(path)
+    folders = _folders(df.schema, by)
+    large = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_file)
+    large = broadcast_if_small(large.select(*[F.col(c).alias(f"_{c}") for c in by], F.ceil(F.col("_rows") / rows_per_file).alias("_parts")))
+    dealt = df.join(large, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]), "left")
+    dealt = dealt.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.coalesce("_parts", F.lit(1))))
+    dealt = dealt.withColumns({f: F.concat(F.lit(ID_PREFIX), F.col(c)) for c, f in folders.items() if f != c})
+    kept = [c for c in df.columns if c not in by]
+    (dealt.repartition(*folders.values(), "_part").select(*kept, *folders.values())
+     .write.mode("overwrite").partitionBy(*folders.values()).parquet(path))
 
 
-def write_time_partitioned(visits: DataFrame, path: str) -> None:
-    """Write stop visits partitioned by year, month, day, hour and route."""
-    write_partitioned(visits, path, ["metric_year", "metric_month", "metric_day", "metric_hour", "routeid"])
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, by) -> DataFrame:
+    """Read a table written by :func:`write_partitioned`; filters on ``by`` skip the other folders."""
+    by = [by] if isinstance(by, str) else list(by)
+    folders = _folders(schema, by)
+    stored = T.StructType([T.StructField(folders.get(f.name, f.name), f.dataType) for f in schema.fields])
+    value = lambda c: F.substring(folders[c], len(ID_PREFIX) + 1, 1 << 30).alias(c) if folders.get(c, c) != c else F.col(c)
+    return spark.read.schema(stored).parquet(path).select(*[value(f.name) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -44,10 +63,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path).select(*schemas.names(schema))
+    """Read a folder written by :func:`write_csv` with a declared schema; empty text and null stay apart."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path).select(*schemas.names(schema))
 
 
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a (partitioned) Parquet table with a declared schema, in schema column order."""
+    """Read a Parquet table with a declared schema, in schema column order."""
     return spark.read.schema(schema).parquet(path).select(*schemas.names(schema))

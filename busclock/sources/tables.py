@@ -1,5 +1,6 @@
 """Reading the raw feed tables and locating the shared output folder."""
 
+import hashlib
 import os
 import uuid
 
@@ -64,7 +65,24 @@ def workspace(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Output folder of one job below the workspace; ``fresh`` makes a new unique one."""
+def job_folder(spark: SparkSession, job: str, fresh: bool = False, source: str = None) -> str:
+    """Output folder of one job below the workspace.
+
+    ``fresh`` makes a new unique one. ``source`` names the input: each input has
+    its own folder, which a further run over it replaces.
+    """
     base = f"{workspace(spark)}/busclock/{job}"
+    if source is not None:
+        base = f"{base}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the workspace and read it back.
+
+    What several steps read is then computed once, and a lost executor never
+    makes Spark repeat the steps before.
+    """
+    path = job_folder(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from busclock import schemas
 from busclock.sources.documents import convert_routes, convert_stops, read_keyed_json, read_nested_keyed_json, \
     ROUTE_RECORD, STOP_RECORD
 from busclock.sources.feeds import apply_mapping, read_csv_feed
-from busclock.sources.sinks import read_csv, read_parquet, write_csv, write_partitioned
+from busclock.sources.sinks import read_csv, write_csv
 from tests.helpers import raw_frames
 
 
@@ -49,8 +49,14 @@ def test_file_scans_and_sinks(spark):
     write_csv(stops, os.path.join(d, "csv"))
     back = {x["stop_id"]: (x["name"], x["lat_stop"], x["lon_stop"]) for x in read_csv(spark, os.path.join(d, "csv"), schemas.STOPS).collect()}
     assert back["007"] == ('a, "b"\nc ', 1.0, None)
-    write_partitioned(stops, os.path.join(d, "parts"), "stop_id")
-    assert sorted(x["stop_id"] for x in read_parquet(spark, os.path.join(d, "parts"), schemas.STOPS).collect()) == ["007", "x"]
     raw = read_csv_feed(spark, os.path.join(d, "csv"), multiline=True)
     mapped = apply_mapping(raw, [("stop_id", "id", "string"), ("lat_stop", "lat", "double")])
     assert mapped.columns == ["id", "lat"]
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    texts = ["", None, " ", "a,b", 'say "hi"', '"', "line\nbreak", "cr\rlf\r\n", "\\N", "\\", "null", " pad ", "é\u3000", "#x"]
+    rows = [(t, i, texts[-i]) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "a string, n int, b string")
+    write_csv(df.repartition(3), f"{tmp_path}/t")
+    assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/t", df.schema).collect()), key=lambda r: r[1]) == rows

@@ -3,9 +3,12 @@
 from pyspark.sql import types as T
 
 from busclock.functions.parsing import parse_digits, parse_json_number
+from busclock.plans.incremental import travel_times_resumable
 from busclock.plans.network import stop_graph_components
-from busclock.sources.documents import read_keyed_json
-from busclock.sources.sinks import write_partitioned
+from busclock.plans.pipeline import Feeds
+from busclock.sources.documents import convert_stops, read_keyed_json
+from busclock.sources.sinks import read_partitioned, write_partitioned
+from tests.helpers import raw_frames
 
 
 def test_stops_between_empty_ids_stay_in_the_graph(spark):
@@ -13,10 +16,34 @@ def test_stops_between_empty_ids_stay_in_the_graph(spark):
     assert {tuple(r) for r in stop_graph_components(edges).collect()} == {("A", "A", 1), ("B", "B", 1)}
 
 
-def test_empty_ids_read_back_empty(spark, tmp_path):
-    rows = spark.createDataFrame([("", 1), (None, 2), ("7", 3)], "id string, n int")
-    write_partitioned(rows, f"{tmp_path}/t", "id")
-    assert {(r.id, r.n) for r in spark.read.parquet(f"{tmp_path}/t").collect()} == {("", 1), (None, 2), ("7", 3)}
+def test_ids_read_back_as_written_and_filters_skip_folders(spark, tmp_path):
+    kind = "id string, day int, n int"
+    rows = [("", 1, 1), (None, 1, 2), ("007", 2, 3), ("a/b=c %", 2, 4), ("id-", None, 5)]
+    write_partitioned(spark.createDataFrame(rows, kind), f"{tmp_path}/t", ["day", "id"])
+    table = read_partitioned(spark, f"{tmp_path}/t", spark.createDataFrame([], kind).schema, ["day", "id"])
+    assert {tuple(r) for r in table.collect()} == set(rows)
+    for condition, found in [("id = '007'", 1), ("day = 2", 2), ("id = ''", 1), ("id is null", 1)]:
+        scan = table.where(condition)
+        assert scan.count() == found
+        plan = scan._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: []" not in plan and "PartitionFilters: [" in plan
+        # Only the folders that can hold such rows are listed for the scan.
+        files = scan._jdf.queryExecution().executedPlan().collectLeaves().head().selectedPartitions()
+        assert files.totalNumberOfFiles() == found
+
+
+def test_a_large_key_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("if(id % 10 < 8, 'large', concat('r', id % 10)) as route", "id")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")  # else the few bytes of this test go to one task
+    try:
+        write_partitioned(rows, f"{tmp_path}/t", "route", rows_per_file=100)
+    finally:
+        spark.conf.set(merge, before)
+    files = lambda route: len(list((tmp_path / "t" / f"by_route=id-{route}").glob("*.parquet")))
+    assert files("large") > 3 and files("r8") == files("r9") == 1
+    assert read_partitioned(spark, f"{tmp_path}/t", rows.schema, "route").count() == 1000
 
 
 def test_last_record_of_a_repeated_key_wins(spark, tmp_path):
@@ -29,3 +56,15 @@ def test_numbers_are_parsed_whole(spark):
     df = spark.createDataFrame([("12\n", "+12.5"), ("12", "12.5\n")], "digits string, decimal string")
     got = df.select(parse_digits("digits"), parse_json_number("decimal")).collect()
     assert [tuple(r) for r in got] == [(None, 12.5), (12, None)]
+
+
+def test_only_json_numbers_may_have_an_exponent(spark):
+    body = '{"BUS": {"n": {"lat": 1e1, "lon": 2E-7}, "s": {"lat": "1e1", "lon": "2E-7"}}}'
+    _, _, stops, _ = raw_frames(spark, [], [], [body], [])
+    assert {(r.stop_id, r.lat_stop, r.lon_stop) for r in convert_stops(stops).collect()} == {("n", 10.0, 2e-7), ("s", None, None)}
+
+
+def test_a_build_without_visits_is_empty(spark, tmp_path):
+    for name, df in zip(("dispatch_sessions", "gps_pings", "stop_feeds", "route_feeds"), raw_frames(spark, [], [], [], [])):
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert travel_times_resumable(spark, Feeds(spark, str(tmp_path)), str(tmp_path / "out")).count() == 0

@@ -1,10 +1,10 @@
-"""The bucketed interval join equals a plain range join, including dirty sessions."""
+"""The interval join equals a plain range join, including dirty sessions."""
 
 import random
 
 from pyspark.sql import functions as F
 
-from busclock.operators.intervals import join_sessions
+from busclock.operators.intervals import join_sessions, session_blocks
 from tests.helpers import multiset
 
 HOUR = 3_600_000
@@ -25,6 +25,8 @@ def _data(seed):
             e, s = s, e                   # ends before it starts
         elif kind == 2:
             s = s // 1000                 # start in seconds
+        elif kind == 3:
+            s, e = -(1 << 62), (1 << 62) + i  # a span that no integer holds
         sessions.append((v, s, e, rnd.choice(["R1", "R2", None])))
     sessions += sessions[:5]              # repeated rows
     pings = []
@@ -46,6 +48,23 @@ def test_matches_plain_join(spark):
     cond = (F.col("userid") == F.col("vehicle_no")) & F.col("timestamp").between(F.col("sessionstarttime"),
                                                                                F.col("sessionendtime"))
     for how in ("inner", "left", "full"):
-        got = multiset(join_sessions(d, g, how, bucket_ms=HOUR).select(*cols).collect())
+        got = multiset(join_sessions(d, g, how).select(*cols).collect())
         want = multiset(d.join(g, cond, how).select(*cols).collect())
         assert got == want, how
+
+
+def test_work_grows_in_line_with_one_vehicles_history(spark):
+    """A ping meets a bounded number of sessions, whether its vehicle has a week or two years of history."""
+    def met(days):
+        sessions = [("V", d * 24 * HOUR + h * HOUR, d * 24 * HOUR + (h + 5) * HOUR - 1, "R") for d in range(days) for h in (4, 9, 14)]
+        sessions.append(("V", 0, days * 24 * HOUR, "left open"))
+        d = spark.createDataFrame(sessions, "userid string, sessionstarttime long, sessionendtime long, routeid string")
+        g = spark.range(0, days * 24, 1).select(F.lit("V").alias("vehicle_no"), (F.col("id") * HOUR).alias("timestamp"))
+        blocks = session_blocks(d)
+        levels = blocks.select("_level").distinct()
+        keys = g.crossJoin(levels).withColumn("_block", F.expr("shiftright(timestamp, _level)"))
+        assert blocks.count() <= 2 * len(sessions)
+        assert join_sessions(d, g, "inner", ping_cols=["vehicle_no", "timestamp"]).count() == days * (15 + 24)
+        return keys.join(blocks, ["_level", "_block"]).count() / (days * 24)
+
+    assert met(730) < 1.2 * met(14) < 8
