@@ -26,6 +26,17 @@ ROUTE_RECORD = T.StructType(
      for c in schemas.ROUTE_COLUMNS if c != "route_id"])
 
 
+def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered JSON files with the id and time of each document: ``feed_id``, ``published_at`` and ``body``.
+
+    Both stand in the folder names, ``feed_id=7/published_us=1772409600000000``
+    (microseconds since 1970 in UTC), so the files hold the documents unchanged.
+    """
+    kind = T.StructType([T.StructField("body", T.StringType()), T.StructField("feed_id", T.LongType()), T.StructField("published_us", T.LongType())])
+    return (spark.read.schema(kind).option("wholetext", True).text(path)
+            .select("feed_id", F.timestamp_micros("published_us").alias("published_at"), "body"))
+
+
 def read_keyed_json(spark: SparkSession, path: str, record_schema, key_col: str = "route_id") -> DataFrame:
     """Read files holding one keyed JSON object each: one row per entry, key as ``key_col``."""
     docs = spark.read.text(path, wholetext=True)

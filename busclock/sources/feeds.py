@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busclock import schemas
 from busclock.functions.parsing import parse_decimal, parse_digits, parse_signed_integer
+from busclock.sources.sinks import CSV_READ_OPTIONS
 
 
 def apply_mapping(df: DataFrame, mapping) -> DataFrame:
@@ -70,17 +70,11 @@ def clean_sessions(dispatch: DataFrame, max_ms: int = 86_400_000) -> DataFrame:
             .distinct())
 
 
-def read_csv_feed(spark: SparkSession, path: str, schema=None, multiline: bool = False) -> DataFrame:
-    """Read a header CSV folder with every column as text.
+def read_csv_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read a header CSV folder with every column as text; an empty text and a missing one stay apart.
 
-    Doubled quotes are unescaped (``escape='"'``). ``multiline`` allows quoted
-    newlines but makes each file one task, so leave it off for the GPS feed.
+    Quoted text may hold line breaks, which makes each file one task, so a large
+    feed should come in many files. A feed known to hold none may turn
+    ``multiline`` off.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def typed_gps_schema():
-    return schemas.GPS
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multiline).csv(path)

@@ -19,3 +19,12 @@ def test_scan_prunes_columns(spark, sf_small):
     f = Feeds(spark, sf_small)
     plan = f.gps.select("vehicle_no", "timestamp")._jdf.queryExecution().executedPlan().toString()
     assert "latitude" not in plan.split("ReadSchema:")[-1].split("\n")[0]
+
+
+def test_sql_reaches_every_table_of_the_chain(spark, sf_small):
+    from busclock.plans.explore import sql_over_views_job
+    from busclock.plans.pipeline import travel_times_job
+    query = """SELECT (SELECT count(*) FROM travel_times) AS travel, (SELECT count(*) FROM stop_visits) AS visits,
+               (SELECT count(*) FROM matched_pings WHERE distance < 0.03) AS matched"""
+    row = sql_over_views_job(spark, sf_small, query).first()
+    assert row.travel == travel_times_job(spark, sf_small).count() and row.visits == row.matched > 0
