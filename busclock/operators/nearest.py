@@ -127,12 +127,12 @@ def nearest_stop(points: DataFrame, stops: DataFrame, lat: str = "latitude", lon
         index = _limited_index(located, max_km, edge)
         rows = 8 * located.count()
     index = index.select(*[F.col(c).alias("_i" + c) for c in CUBE], "_near")
-    keys = [F.floor((c + SHIFT_KM) / edge) for c in unit_xyz_km(lat, lon)]
+    # Points without coordinates match nothing: any key below 0 will do, and different ones spread them when they
+    # are shuffled. Keys that are never null also keep Spark from computing them twice, once to filter nulls out.
+    nowhere = F.lit(-1) if rows <= broadcast_rows else -1 - F.pmod(F.xxhash64(*points.columns), F.lit(1 << 20))
+    keys = [F.coalesce(F.floor((c + SHIFT_KM) / edge), nowhere) for c in unit_xyz_km(lat, lon)]
     if rows <= broadcast_rows:
         index = F.broadcast(index)
-    elif not near_only:
-        # Points without coordinates match nothing: any key below 0 will do, and different ones spread them.
-        keys = [F.when(has_point, k).otherwise(-1 - F.pmod(F.xxhash64(*points.columns), F.lit(1 << 20))) for k in keys]
     found = points.withColumns({**dict(zip(CUBE, keys)), "_rlat": F.radians(lat), "_rlon": F.radians(lon)}).withColumn("_clat", F.cos("_rlat"))
     found = found.join(index, reduce(lambda a, b: a & b, [F.col(c) == F.col("_i" + c) for c in CUBE]), "inner" if near_only else "left")
     listed = F.filter("_near", lambda s: s["stop_id"] != F.col(exclude_id)) if exclude_id else F.col("_near")

@@ -19,7 +19,7 @@ from busclock.operators.pairing import pair_edge_visits
 from busclock.sources.documents import convert_routes, convert_stops
 from busclock.sources.feeds import ingest_dispatch, ingest_gps
 from busclock.sources.sinks import read_csv, read_partitioned, write_csv, write_partitioned
-from busclock.sources.tables import job_folder, read_raw, saved
+from busclock.sources.tables import job_folder, over_all_cores, read_raw, saved
 
 AT_STOP_KM = 0.03
 VISIT_FOLDERS = ["metric_year", "metric_month", "metric_day", "metric_hour", "routeid"]
@@ -33,7 +33,8 @@ class Feeds:
         self.data_dir = data_dir
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name)
+        table = read_raw(self.spark, self.data_dir, name)
+        return over_all_cores(table) if name == "gps_pings" else table
 
     def folder(self, job: str) -> str:
         """Where ``job`` writes its table of these feeds; feeds from elsewhere have another place."""

@@ -11,11 +11,10 @@ from pyspark.sql import types as T
 from busclock import schemas
 from busclock.functions.parsing import DIGITS, PLAIN_DECIMAL, parse_decimal, parse_signed_integer
 from busclock.operators.broadcasting import broadcast_if_small
-from busclock.plans.pipeline import Feeds
+from busclock.plans.pipeline import Feeds, at_stop_visits
 from busclock.sources.documents import convert_stops, stop_entries
 from busclock.sources.feeds import ingest_gps
-from busclock.sources.sinks import write_partitioned
-from busclock.sources.tables import job_folder
+from busclock.sources.tables import saved
 
 RAW_GPS_COLUMNS = schemas.names(schemas.RAW_GPS)
 PING_IDENTITY = ["vehicle_no", "imei", "timestamp", "latitude", "longitude", "speed", "heading", "fix"]
@@ -43,17 +42,10 @@ def gps_reasons(raw: DataFrame) -> DataFrame:
     return t.drop("_lat", "_lon")
 
 
-def split_gps(raw: DataFrame):
-    """(accepted typed pings, quarantined raw pings with reasons)."""
-    tagged = gps_reasons(raw)
-    rejected = tagged.where(F.size("reasons") > 0)
+def split_gps(tagged: DataFrame):
+    """Pings with their ``reasons`` as (accepted typed pings, quarantined raw pings)."""
     accepted = ingest_gps(tagged.where(F.size("reasons") == 0).drop("reasons"))
-    return accepted, rejected
-
-
-def gps_quarantine(raw: DataFrame) -> DataFrame:
-    """Raw pings failing validation, every reason listed."""
-    return split_gps(raw)[1].select(*RAW_GPS_COLUMNS, "reasons")
+    return accepted, tagged.where(F.size("reasons") > 0)
 
 
 def dispatch_quarantine(raw_dispatch: DataFrame, routes: DataFrame) -> DataFrame:
@@ -139,26 +131,29 @@ QUARANTINE_GPS = T.StructType(schemas.RAW_GPS.fields + [T.StructField("reasons",
 
 
 def gps_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write rejected pings to their own table and the accepted ones to the ping layer."""
+    """Write rejected pings to their own table, and the stop visits that the other pings give.
+
+    The reasons are found once and written with the pings; both parts read them there.
+    """
     f = Feeds(spark, data_dir)
-    accepted, rejected = split_gps(f.raw("gps_pings"))
-    base = job_folder(spark, "gps_quarantine")
+    accepted, rejected = split_gps(saved(gps_reasons(f.raw("gps_pings")), "checked-pings"))
+    base = f.folder("gps_quarantine")
     rejected.select(*RAW_GPS_COLUMNS, "reasons").write.mode("overwrite").parquet(f"{base}/rejected")
-    write_partitioned(accepted, f"{base}/accepted", "vehicle_no")
+    at_stop_visits(f.dispatch, accepted, f.stops).write.mode("overwrite").parquet(f"{base}/visits")
     return spark.read.schema(QUARANTINE_GPS).parquet(f"{base}/rejected")
 
 
 def dispatch_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantined dispatch sessions to their own table."""
     f = Feeds(spark, data_dir)
-    path = job_folder(spark, "dispatch_quarantine")
+    path = Feeds(spark, data_dir).folder("dispatch_quarantine")
     dispatch_quarantine(f.raw("dispatch_sessions"), f.routes).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def stop_feed_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stop-document report as its own table."""
-    path = job_folder(spark, "stop_feed_quarantine")
+    path = Feeds(spark, data_dir).folder("stop_feed_quarantine")
     stop_feed_quarantine(Feeds(spark, data_dir).raw("stop_feeds")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -166,7 +161,7 @@ def stop_feed_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_feed_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the route-document report as its own table."""
     f = Feeds(spark, data_dir)
-    path = job_folder(spark, "route_feed_quarantine")
+    path = Feeds(spark, data_dir).folder("route_feed_quarantine")
     route_feed_quarantine(f.raw("route_feeds"), f.stops).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -30,17 +30,24 @@ def write_partitioned(df: DataFrame, path: str, by, rows_per_file: int = ROWS_PE
 
     The rows of a key go to one task, so that it writes few files; a key with
     more than ``rows_per_file`` rows is dealt to as many tasks as it has such
-    portions. ``df`` is read twice, first only for its key columns.
+    portions. ``df`` is read several times, first only for its key columns.
     """
     by = [by] if isinstance(by, str) else list(by)
     folders = _folders(df.schema, by)
-    large = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_file)
-    large = broadcast_if_small(large.select(*[F.col(c).alias(f"_{c}") for c in by], F.ceil(F.col("_rows") / rows_per_file).alias("_parts")))
-    dealt = df.join(large, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]), "left")
-    dealt = dealt.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.coalesce("_parts", F.lit(1))))
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    rows, keys = counts.agg(F.sum("_rows"), F.count(F.lit(1))).first()
+    # Many small keys are as much work as one large: writing a file takes its time.
+    tasks = max(min(keys, df.sparkSession.sparkContext.defaultParallelism), (rows or 0) // rows_per_file, 1)
+    if rows and rows > rows_per_file:
+        large = counts.where(F.col("_rows") > rows_per_file).select(
+            *[F.col(c).alias(f"_{c}") for c in by], F.ceil(F.col("_rows") / rows_per_file).alias("_parts"))
+        dealt = df.join(broadcast_if_small(large), reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]), "left")
+        dealt = dealt.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.coalesce("_parts", F.lit(1))))
+    else:
+        dealt = df.withColumn("_part", F.lit(0))
     dealt = dealt.withColumns({f: F.concat(F.lit(ID_PREFIX), F.col(c)) for c, f in folders.items() if f != c})
     kept = [c for c in df.columns if c not in by]
-    (dealt.repartition(*folders.values(), "_part").select(*kept, *folders.values())
+    (dealt.repartition(tasks, *folders.values(), "_part").select(*kept, *folders.values())
      .write.mode("overwrite").partitionBy(*folders.values()).parquet(path))
 
 

@@ -21,6 +21,16 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def over_all_cores(df: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out again when it comes in fewer splits than there are cores.
+
+    A file of a few megabytes is one split, and so one task however much is
+    computed for each row. A large input has splits enough and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, name_or_path: str, schema=None) -> DataFrame:
     """Read a catalog table by name, or a Parquet folder by path, with an optional schema.
 
