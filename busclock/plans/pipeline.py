@@ -83,12 +83,12 @@ def pings_at_stops(gps: DataFrame, stops: DataFrame, radius_km: float = AT_STOP_
     return filter_at_stop(flag_at_stop(near, radius_km))
 
 
-def stop_visits(matched: DataFrame, radius_km: float = AT_STOP_KM, tz: str = "UTC") -> DataFrame:
+def stop_visits(matched: DataFrame, radius_km: float = AT_STOP_KM, tz: str = "UTC", keep=()) -> DataFrame:
     """Matched pings within ``radius_km`` of their stop, tagged with calendar parts of their time."""
     v = filter_at_stop(flag_at_stop(matched, radius_km))
     v = v.select(F.col("timestamp").alias("timestamp_val"), "stop_id", "name", "distance", "routeid",
-                 "vehicle_no", "is_stop")
-    return with_calendar_parts(v, "timestamp_val", tz).select(*schemas.names(schemas.STOP_VISITS))
+                 "vehicle_no", "is_stop", *keep)
+    return with_calendar_parts(v, "timestamp_val", tz).select(*schemas.names(schemas.STOP_VISITS), *keep)
 
 
 def travel_times(edges: DataFrame, visits: DataFrame) -> DataFrame:
@@ -96,11 +96,14 @@ def travel_times(edges: DataFrame, visits: DataFrame) -> DataFrame:
     return pair_edge_visits(edges, visits).select(*schemas.names(schemas.TRAVEL_TIMES))
 
 
-def at_stop_visits(dispatch: DataFrame, gps: DataFrame, stops: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Stop visits straight from typed feeds: the pings at stops, once for each session that owns them."""
-    near = pings_at_stops(gps.select("vehicle_no", "timestamp", "latitude", "longitude"), stops)
-    owned = SessionPingJoin(dispatch, near, ["vehicle_no", "timestamp", "stop_id", "distance"]).matched()
-    return stop_visits(attach_stop_details(owned, stops), AT_STOP_KM, tz)
+def at_stop_visits(dispatch: DataFrame, gps: DataFrame, stops: DataFrame, tz: str = "UTC", keep=()) -> DataFrame:
+    """Stop visits straight from typed feeds: the pings at stops, once for each session that owns them.
+
+    ``keep`` names further ping columns to pass on. Works on a stream of pings too.
+    """
+    near = pings_at_stops(gps.select("vehicle_no", "timestamp", "latitude", "longitude", *keep), stops)
+    owned = SessionPingJoin(dispatch, near, ["vehicle_no", "timestamp", "stop_id", "distance", *keep]).matched()
+    return stop_visits(attach_stop_details(owned, stops), AT_STOP_KM, tz, keep)
 
 
 def feeds_to_travel_times(dispatch: DataFrame, gps: DataFrame, stops: DataFrame, routes: DataFrame, tz: str = "UTC") -> DataFrame:
