@@ -63,7 +63,8 @@ def workspace(spark: SparkSession) -> str:
     can reach them and a lost executor loses nothing already written.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting names the same folder in every session; Spark's own checkpoints go to a new one below it each time.
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
