@@ -45,18 +45,6 @@ def round_km(km) -> Column:
     return F.rint(_c(km) * 1000.0) / 1000.0
 
 
-def with_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
-                  out: str = "distance") -> DataFrame:
-    """Add the great-circle distance in km between two coordinate pairs."""
-    return df.withColumn(out, haversine_km(lat1, lon1, lat2, lon2))
-
-
-def round_distance(df: DataFrame, col: str = "distance", decimals: int = 3) -> DataFrame:
-    """Round a distance column to ``decimals`` places, halves to even."""
-    scale = float(10 ** decimals)
-    return df.withColumn(col, F.rint(F.col(col) * scale) / scale)
-
-
 def unit_xyz_km(lat, lon):
     """Cartesian coordinates (km) of a point on the sphere; chords never exceed arcs."""
     la, lo = F.radians(_c(lat)), F.radians(_c(lon))

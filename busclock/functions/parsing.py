@@ -48,16 +48,3 @@ def parse_decimal(c, trim: bool = True) -> Column:
 def parse_json_number(c) -> Column:
     """A JSON member read as text: numbers and plain decimal strings give a double."""
     return _guarded(_c(c), JSON_NUMBER, "double")
-
-
-def coerce_numeric(df: DataFrame, cols, strict: bool = True) -> DataFrame:
-    """Turn text columns into doubles; null and empty become null.
-
-    With ``strict`` the cast is ANSI (bad text fails the job, like a strict
-    numeric conversion); otherwise bad text becomes null.
-    """
-    out = df
-    for c in cols:
-        text = F.nullif(F.trim(F.col(c)), F.lit(""))
-        out = out.withColumn(c, text.cast("double") if strict else text.try_cast("double"))
-    return out

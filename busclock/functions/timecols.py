@@ -43,11 +43,6 @@ def millis_of(ts) -> Column:
     return F.unix_millis(_c(ts))
 
 
-def with_event_time(df: DataFrame, col: str = "timestamp_val", out: str = "event_time") -> DataFrame:
-    """Add the instant ``col`` milliseconds after the epoch as a timestamp."""
-    return df.withColumn(out, F.timestamp_millis(F.col(col)))
-
-
 def with_calendar_parts(df: DataFrame, ms_col: str = "timestamp_val", tz: str = "UTC") -> DataFrame:
     """Add metric_hour, metric_month, metric_day and metric_year of an epoch-ms column.
 
@@ -64,8 +59,3 @@ def with_calendar_parts(df: DataFrame, ms_col: str = "timestamp_val", tz: str =
         hour = F.hour(local)
     return df.withColumns({"metric_hour": hour, "metric_month": F.month(d),
                            "metric_day": F.dayofmonth(d), "metric_year": F.year(d)})
-
-
-def with_elapsed_minutes(df: DataFrame, start: str, end: str, out: str = "time_taken") -> DataFrame:
-    """Signed, unrounded minutes from ``start`` to ``end`` (both epoch ms)."""
-    return df.withColumn(out, (F.col(end) - F.col(start)) / 1000 / 60)

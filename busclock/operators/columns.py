@@ -5,33 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def reshape_columns(df: DataFrame, keep=None, drop=(), rename=None) -> DataFrame:
-    """Select ``keep`` (all when None), drop ``drop``, then rename with a mapping."""
-    out = df.select(*keep) if keep is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
-def flatten_records(df: DataFrame, sep: str = ".") -> DataFrame:
-    """Nested struct fields become top-level columns named by their path joined with ``sep``."""
-    cols = []
-
-    def walk(dtype, path):
-        for f in dtype.fields:
-            p = path + [f.name]
-            if isinstance(f.dataType, T.StructType):
-                walk(f.dataType, p)
-            else:
-                ref = ".".join("`" + x.replace("`", "``") + "`" for x in p)
-                cols.append(F.col(ref).alias(sep.join(p)))
-
-    walk(df.schema, [])
-    return df.select(*cols)
-
-
 def flag_at_stop(df: DataFrame, radius_km: float = 0.03, col: str = "distance", out: str = "is_stop") -> DataFrame:
     """``is_stop`` is true when the (rounded) distance is strictly below the radius; null gives false."""
     return df.withColumn(out, F.coalesce(F.col(col) < F.lit(radius_km), F.lit(False)))

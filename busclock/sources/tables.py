@@ -31,21 +31,6 @@ def over_all_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def read_table(spark: SparkSession, name_or_path: str, schema=None) -> DataFrame:
-    """Read a catalog table by name, or a Parquet folder by path, with an optional schema.
-
-    Partition columns come back as columns; with a schema they keep its types
-    (so an id such as ``007`` stays text) and the column order of the schema.
-    """
-    if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
-        df = spark.table(name_or_path)
-    else:
-        df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(name_or_path)
-    if schema is not None:
-        df = df.select(*schemas.names(schema))
-    return df
-
-
 def read_if_exists(spark: SparkSession, path: str, schema=None):
     """The Parquet table at ``path``, or None where nothing has been written yet; other faults are raised."""
     try:
