@@ -1,12 +1,12 @@
 """Column expressions shared by the operators: parsing, geometry and time."""
 
-from busclock.functions.geo import EARTH_RADIUS_KM, haversine_km, round_km, with_distance, round_distance
-from busclock.functions.parsing import parse_signed_integer, parse_digits, parse_decimal, parse_json_number, coerce_numeric
-from busclock.functions.timecols import (utc_date, utc_hour, utc_hour_start, utc_day_ms, with_event_time,
-                                         with_calendar_parts, with_elapsed_minutes, millis_of)
+from busclock.functions.geo import EARTH_RADIUS_KM, haversine_km, round_km
+from busclock.functions.parsing import parse_signed_integer, parse_digits, parse_decimal, parse_json_number
+from busclock.functions.timecols import (utc_date, utc_hour, utc_hour_start, utc_day_ms,
+                                         with_calendar_parts, millis_of)
 from busclock.functions.arrays import join_arrays, split_sequence
 
-__all__ = ["EARTH_RADIUS_KM", "haversine_km", "round_km", "with_distance", "round_distance",
-           "parse_signed_integer", "parse_digits", "parse_decimal", "parse_json_number", "coerce_numeric",
-           "utc_date", "utc_hour", "utc_hour_start", "utc_day_ms", "with_event_time",
-           "with_calendar_parts", "with_elapsed_minutes", "millis_of", "join_arrays", "split_sequence"]
+__all__ = ["EARTH_RADIUS_KM", "haversine_km", "round_km",
+           "parse_signed_integer", "parse_digits", "parse_decimal", "parse_json_number",
+           "utc_date", "utc_hour", "utc_hour_start", "utc_day_ms",
+           "with_calendar_parts", "millis_of", "join_arrays", "split_sequence"]

@@ -6,27 +6,10 @@ and gives the optimizer the real size of the table, whereas a checkpointed
 plan keeps its ever-growing size estimate from round to round.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busclock.sources.tables import workspace
-
-
-class RoundStore:
-    """Writes each round of an iteration to its own folder and reads it back."""
-
-    def __init__(self, spark, name: str):
-        self.spark = spark
-        self.base = f"{workspace(spark)}/busclock/rounds/{name}-{uuid.uuid4().hex}"
-        self.n = 0
-
-    def put(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        path = f"{self.base}/{self.n}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+from busclock.sources.tables import Scratch
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -38,7 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the fixpoint is the component minimum. Rounds are written out and go on
     until no label changes.
     """
-    store = RoundStore(nodes.sparkSession, "components")
+    store = Scratch(nodes.sparkSession, "components")
     edges = store.put(edges.select("a", "b"))
     labels = store.put(nodes.select("node", F.col("node").alias("label")).distinct())
     while True:
@@ -54,8 +37,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         new = store.put(jumped)
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
+        store.drop(labels)
         labels = new
         if changed == 0:
+            store.drop(edges)
             return labels
 
 
@@ -67,7 +52,7 @@ def bounded_shortest_paths(edges: DataFrame, origin: str, limit: float) -> DataF
     longer than ``limit``, so the work stays within the reachable area.
     """
     spark = edges.sparkSession
-    store = RoundStore(spark, "paths")
+    store = Scratch(spark, "paths")
     edges = store.put(edges.select("src", "dst", "w"))
     best = store.put(spark.createDataFrame([(origin, 0.0, 0)], "node string, minutes double, hops int"))
     frontier = best

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,22 @@ def job_folder(spark: SparkSession, job: str, fresh: bool = False, source: str =
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession):
+    """Within this block, an action's shuffle files are deleted once it ends.
+
+    Otherwise they stay on the executors' disks until the driver next cleans
+    its memory, so a job of many steps holds the shuffles of all of them.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the workspace and read it back.
 
@@ -80,5 +97,29 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     makes Spark repeat the steps before.
     """
     path = job_folder(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Tables between the steps of one job, kept below the workspace until they are dropped."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job = spark, job
+        self.folders = {}
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a new folder and read it back, which also cuts its lineage."""
+        path = job_folder(self.spark, self.job, fresh=True)
+        with freeing_shuffles(self.spark):
+            df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.folders[table] = path
+        return table
+
+    def drop(self, *tables: DataFrame):
+        """Delete tables that ``put`` returned and nothing reads any more; all that are left, if none are named."""
+        for table in tables or list(self.folders):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(table))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
