@@ -9,6 +9,7 @@ overlap from above, and what passes is decided by intersecting sorted arrays.
 
 import math
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 from busclock.llm.links import components, tiled, whole_groups
 from busclock.llm.shingles import shingle_set
 from busclock.llm.tables import read_corpus, stored
+from busclock.sources.tables import Scratch
 
 # Shingles found in many documents come last in the common order, so that few
 # documents meet over them. Only the order depends on this list, not the result.
 COMMON_SHINGLES = 50_000
 COMMON_SHARE = 0.002
 BLOCK = 1024
+# Shared shingles are sought in so many passes, each over its share of the
+# shingles: the disks then hold the shuffle of one pass at a time.
+PASSES = 8
 # Pairs, and words of bitmaps, that a task compares at a time.
 PAIRS = 1_000_000
 WORDS = 1_000_000
@@ -155,20 +160,15 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
     joined through it. Null keys keep a row of their own with a null component.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
+    scratch = Scratch(docs.sparkSession, "corpus/similar")
     common = common_shingles(docs, k)
-    known = stored(profiles(docs, k, percent, common), "profiles")
-    live = known.where("n > 0 and id is not null")
+    profiled = scratch.put(profiles(docs, k, percent, common))
+    shared = _shared_lists(profiled.where("n > 0 and id is not null"), percent, scratch)
     # One id stands for each class of equal sets.
-    found = stored(live.groupBy("set_id").agg(F.min("id").alias("rep"), F.first("n").alias("n"), F.first("sig").alias("sig"),
-                                              F.first("first").alias("first")), "classes")
-    classes = found.drop("first")
-
-    # A list holds the classes of one size band that one shingle finds.
-    found_by = (found.select("set_id", F.explode("first").alias("shingle"), size_bands(F.col("n"), percent).alias("bands"))
-                .select("set_id", F.explode("bands").alias("band"), "shingle").select("set_id", F.xxhash64("shingle", "band").alias("list")))
-    lists = (found_by.groupBy("list").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("_max"))
-             .where("centre <> _max").drop("_max"))
-    shared = stored(found_by.join(lists, "list"), "shared")
+    classes = scratch.put(profiled.where("n > 0 and id is not null").groupBy("set_id")
+                          .agg(F.min("id").alias("rep"), F.first("n").alias("n"), F.first("sig").alias("sig")))
+    known = stored(profiled.select("id", "n", "set_id"), "sizes")
+    scratch.drop(profiled)
 
     # First the links to one class per list: they join most copies of a text
     # without looking at the pairs among them.
@@ -183,21 +183,46 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
             yield batch.loc[keep, ["a", "rep"]].rename(columns={"rep": "b"})
 
     near = stars.select("a", "rep", "n_a", "n", "sig_a", "sig").mapInPandas(bounded, "a bigint, b bigint")
-    first_links = stored(verified(stored(near, "near"), docs, k, percent), "links")
+    def checked(pairs):
+        pairs = scratch.put(pairs)
+        links = scratch.put(verified(pairs, docs, k, percent))
+        scratch.drop(pairs)
+        return links
 
+    links = checked(near)
     # Then each class not joined so far to the most alike of another component,
     # and at last every pair that no link joins yet.
-    links = first_links
     for nearest in (True, False):
-        pairs = _open_pairs(shared, classes, components(links), percent, nearest)
-        links = stored(links.union(verified(stored(pairs, "pairs"), docs, k, percent)), "links")
+        links = links.union(checked(_open_pairs(shared, classes, components(links), percent, nearest)))
     merged = components(links)
 
-    labels = classes.join(merged, F.col("rep") == F.col("node"), "left").select("set_id", F.coalesce("label", "rep").alias("_component"))
+    labels = stored(classes.join(merged, F.col("rep") == F.col("node"), "left").select("set_id", F.coalesce("label", "rep").alias("_component")), "components")
+    scratch.drop()
     of_class = known.select("id", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("set_id")).alias("set_id")).join(labels, "set_id", "left")
     return of_class.select(F.col("id").alias(key), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("_component", "id").alias("component_id"))
 
 
+def _shared_lists(profiled: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Which classes (``set_id``) are on which ``list``, with its smallest class as ``centre``.
+
+    A list holds the classes of one size band that one shingle finds; lists of
+    one class are left out. Most shingles are found in one class only, so those
+    go before the sizes are looked at.
+    """
+    found = []
+    for i in range(PASSES):
+        here = profiled.select("set_id", "n", F.explode(F.filter("first", lambda x: F.pmod(x, F.lit(PASSES)) == i)).alias("shingle"))
+        met = here.groupBy("shingle").agg(F.min("set_id").alias("_min"), F.max("set_id").alias("_max")).where("_min <> _max")
+        found.append(scratch.put(here.join(met.select("shingle"), "shingle").distinct()))
+    banded = reduce(DataFrame.union, found).select("set_id", "shingle", F.explode(size_bands(F.col("n"), percent)).alias("band"))
+    listed = banded.select("set_id", F.xxhash64("shingle", "band").alias("list"))
+    lists = (listed.groupBy("list").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("_max"))
+             .where("centre <> _max").drop("_max"))
+    shared = scratch.put(listed.join(lists, "list"))
+    scratch.drop(*found)
+    return shared
+
+
 def _open_pairs(shared: DataFrame, classes: DataFrame, joined: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of classes in different components that share a list and whose sizes and bitmaps allow a link."""
     grouped = classes.join(joined, F.col("rep") == F.col("node"), "left").select(

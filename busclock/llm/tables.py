@@ -1,11 +1,9 @@
 """Reading corpus tables, and storing intermediate results in the shared folder."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busclock.sources.tables import workspace
+from busclock.sources.tables import saved
 
 # White space as the size and word rules of this package define it.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,10 +20,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: a lost executor never makes Spark repeat the steps
     before, and several readers share one computation.
     """
-    spark = df.sparkSession
-    path = f"{workspace(spark)}/busclock/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return saved(df, f"corpus/{name}")
 
 
 def spread_key(*columns) -> "F.Column":
