@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from busclock.llm.links import components, tiled, whole_groups
 from busclock.llm.shingles import shingle_set
 from busclock.llm.tables import read_corpus, stored
+from busclock.operators.broadcasting import broadcast_if_small
 from busclock.sources.tables import Scratch
 
 # Shingles found in many documents come last in the common order, so that few
@@ -26,9 +27,9 @@ from busclock.sources.tables import Scratch
 COMMON_SHINGLES = 50_000
 COMMON_SHARE = 0.002
 BLOCK = 1024
-# Shared shingles are sought in so many passes, each over its share of the
-# shingles: the disks then hold the shuffle of one pass at a time.
-PASSES = 8
+# Shared shingles are sought, and tiles compared, in so many passes, each over
+# its share of the shingles or lists: the disks then hold the shuffle of one pass at a time.
+PASSES, TILE_PASSES = 8, 4
 # Pairs, and words of bitmaps, that a task compares at a time.
 PAIRS = 1_000_000
 WORDS = 1_000_000
@@ -145,7 +146,9 @@ def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFr
                     links.append((a, i))
             yield pd.DataFrame(links, columns=["a", "b"])
 
-    found = wanted.join(texts.select("id", "text").mapInPandas(packed, "id bigint, packed binary"), "id")
+    # Few documents are in any pair: where their ids fit, the other texts stay out of the shuffle.
+    needed = texts.select("id", "text").join(broadcast_if_small(wanted.select("id").distinct()), "id", "left_semi")
+    found = wanted.join(needed.mapInPandas(packed, "id bigint, packed binary"), "id")
     return (found.repartition("a", "part").sortWithinPartitions("a", "part", "other")
             .mapInPandas(check, "a bigint, b bigint"))
 
@@ -183,6 +186,7 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
             yield batch.loc[keep, ["a", "rep"]].rename(columns={"rep": "b"})
 
     near = stars.select("a", "rep", "n_a", "n", "sig_a", "sig").mapInPandas(bounded, "a bigint, b bigint")
+
     def checked(pairs):
         pairs = scratch.put(pairs)
         links = scratch.put(verified(pairs, docs, k, percent))
@@ -193,7 +197,11 @@ def similar_documents(docs: DataFrame, key: str, k: int, percent: int, text: str
     # Then each class not joined so far to the most alike of another component,
     # and at last every pair that no link joins yet.
     for nearest in (True, False):
-        links = links.union(checked(_open_pairs(shared, classes, components(links), percent, nearest)))
+        joined = components(links)
+        passes = [scratch.put(_open_pairs(shared.where(F.pmod("list", F.lit(TILE_PASSES)) == i), classes, joined, percent, nearest))
+                  for i in range(TILE_PASSES)]
+        links = links.union(checked(reduce(DataFrame.union, passes).distinct()))
+        scratch.drop(*passes)
     merged = components(links)
 
     labels = stored(classes.join(merged, F.col("rep") == F.col("node"), "left").select("set_id", F.coalesce("label", "rep").alias("_component")), "components")
