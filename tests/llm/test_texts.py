@@ -175,8 +175,8 @@ def test_perplexity_matches_counts_over_all_words(spark):
     single = lambda g: alone(g) + left * new(g[0])
     both = smoothed(three, smoothed(two, single))
     p = lambda g: both(g) * (single(g[1:2]) if g[2] == "again" else 1)
-    model = quality._model(docs)
-    for r in quality._perplexities(docs, "doc_id", *model).collect():
+
+    for r in quality._perplexities(docs, "doc_id", docs).collect():
         assert r.perplexity == pytest.approx(np.exp(-np.mean([np.log(p(g)) for g in grams[r.doc_id]])), rel=1e-4)
 
 
