@@ -60,3 +60,10 @@ def test_csv_keeps_every_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "a string, n int, b string")
     write_csv(df.repartition(3), f"{tmp_path}/t")
     assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/t", df.schema).collect()), key=lambda r: r[1]) == rows
+
+
+def test_csv_files_have_a_bounded_number_of_rows(spark, tmp_path):
+    write_csv(spark.range(95).coalesce(1), f"{tmp_path}/t", rows_per_file=10)
+    files = [name for name in os.listdir(f"{tmp_path}/t") if name.endswith(".csv")]
+    assert len(files) == 10
+    assert sorted(r["id"] for r in read_csv(spark, f"{tmp_path}/t", spark.range(1).schema).collect()) == list(range(95))
