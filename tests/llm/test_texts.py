@@ -118,6 +118,30 @@ def test_articles_in_marked_wrappers_are_kept(spark):
     assert [got[i] for i in range(4)] == ["Story", "Head Story", "Story", ""]
 
 
+def test_template_texts_are_told_by_classes_that_keep_their_order(spark):
+    """Made-up pages: a fixed line among varying ones of the same element, and hosts whose tokens swap or cross."""
+    line = "<body><p>Story {0}</p><p>All rights reserved</p><p>More {0}</p></body>"
+    swapped = ["<body><div>Weather</div><p>Rain {0}</p></body>", "<body><p>Rain {0}</p><div>Weather</div></body>"]
+    rows = [(i, "http://line/", line.format(i)) for i in range(4)] + [(10 + i, "http://swapped/", swapped[i % 2].format(i)) for i in range(4)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert [got[i] for i in range(4)] == [f"Story {i} More {i}" for i in range(4)]
+    assert [got[10 + i] for i in range(4)] == [["Weather Rain {}", "Rain {} Weather"][i % 2].format(i) for i in range(4)]
+
+    placed = lambda text: spark.createDataFrame([("h", p, i, ord(t), t.upper() if t in "abc" else "X") for p, page in enumerate(text) for i, t in enumerate(page)],
+                                                "host string, page bigint, pos int, token bigint, class string")
+    valid = lambda *text: {r["class"] for r in pages.nested_classes(placed(text), pages.ordered_classes(placed(text))).collect()}
+    assert valid("xayz", "xaayz") == {"X", "A"} and valid("xyz", "xzy") == set()
+
+
+def test_crossing_classes_are_no_template(spark):
+    of = {"a": "A", "b": "B", "c": "A", "d": "B", "e": "E"}
+    def valid(page):
+        placed = spark.createDataFrame([("h", p, i, ord(t), of[t]) for p in range(3) for i, t in enumerate(page)],
+                                       "host string, page bigint, pos int, token bigint, class string")
+        return {r["class"] for r in pages.nested_classes(placed, pages.ordered_classes(placed)).collect()}
+    assert valid("abdce") == {"A", "B", "E"} and valid("abcde") == {"E"} and valid("acbdacbd") == {"A", "B"}
+
+
 def test_held_out_documents_are_told_from_noise(spark):
     rnd = random.Random(2)
     good = lambda: " ".join(rnd.choice(["the", "old", "river", "runs", "to", "a", "quiet", "sea"]) for _ in range(60))
