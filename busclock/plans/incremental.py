@@ -3,8 +3,8 @@
 A pair of visits never crosses an hour, so the travel times of a day depend
 only on the visits of that day. The resumable build first writes all stop
 visits partitioned by day, then pairs one day at a time, each day replacing
-only its own partition of the travel-time table (dynamic partition
-overwrite) before it is recorded as done. After a stop, done days are
+only its own partition of the travel-time table before it is recorded as
+done. After a stop, done days are
 skipped and an unfinished day is simply rewritten, so no row is lost or
 doubled.
 """
@@ -29,6 +29,11 @@ def write_days(df: DataFrame, path: str) -> None:
      .partitionBy(*DAY_KEYS).parquet(path))
 
 
+def write_day(df: DataFrame, path: str, year: int, month: int, day: int) -> None:
+    """Write rows of one UTC day, replacing that day. Every task writes the rows it has, unsorted, so it holds few of them."""
+    df.drop(*DAY_KEYS).write.mode("overwrite").parquet(f"{path}/metric_year={year}/metric_month={month}/metric_day={day}")
+
+
 def travel_times_resumable(spark: SparkSession, f: Feeds, out: str, max_days: int = None) -> DataFrame:
     """Build the day-partitioned travel-time table below ``out``; resumes where a stopped run left off.
 
@@ -50,7 +55,7 @@ def travel_times_resumable(spark: SparkSession, f: Feeds, out: str, max_days: in
         if max_days is not None and i >= max_days:
             break
         day_visits = visits.where((F.col("metric_year") == y) & (F.col("metric_month") == m) & (F.col("metric_day") == d))
-        write_days(travel_times(edges, day_visits), travel_path)
+        write_day(travel_times(edges, day_visits), travel_path, y, m, d)
         spark.createDataFrame([(y, m, d)], DAY_SCHEMA).write.mode("append").parquet(f"{done_path}/days")
     # Without any visit no day is written.
     written = read_if_exists(spark, travel_path, schemas.TRAVEL_TIMES)
@@ -64,7 +69,7 @@ def daily_travel_times(spark: SparkSession, f: Feeds, day: str, table: str) -> D
     rows = travel_times(f.edges, saved(at_stop_visits(f.dispatch, gps, f.stops), "visits"))
     y, m, dd = (int(x) for x in day.split("-"))
     # Written by its path, the day is replaced even when no row is left for it.
-    rows.drop(*DAY_KEYS).write.mode("overwrite").parquet(f"{table}/metric_year={y}/metric_month={m}/metric_day={dd}")
+    write_day(rows, table, y, m, dd)
     return read_parquet(spark, table, schemas.TRAVEL_TIMES).where(
         (F.col("metric_year") == y) & (F.col("metric_month") == m) & (F.col("metric_day") == dd))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from busclock.plans.incremental import daily_travel_times, travel_times_resumable, write_days
+from busclock.plans.incremental import daily_travel_times, travel_times_resumable, write_day, write_days
 from busclock.plans.pipeline import Feeds, pipeline
 from busclock.sources.tables import job_folder
 from tests.helpers import multiset
@@ -44,3 +44,13 @@ def test_several_tasks_write_a_large_day(spark):
         spark.conf.set(size, before)
     written = spark.read.parquet(path)
     assert written.count() == 100_000 and len(written.inputFiles()) > 1
+
+
+def test_a_day_is_written_by_the_tasks_that_pair_it(spark, tmp_path):
+    """Unsorted and where they are, the rows of one day need no task that holds them all."""
+    rows = spark.range(0, 1000, 1, 4).select("id", F.lit(2026).alias("metric_year"), F.lit(3).alias("metric_month"), F.lit(2).alias("metric_day"))
+    for kept in (rows, rows.where("id >= 500")):
+        write_day(kept, str(tmp_path / "days"), 2026, 3, 2)
+    written = spark.read.parquet(str(tmp_path / "days"))
+    assert written.count() == 500 and written.select("metric_year", "metric_month", "metric_day").distinct().first() == (2026, 3, 2)
+    assert len(written.inputFiles()) > 1
