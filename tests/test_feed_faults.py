@@ -7,6 +7,7 @@ from busclock.plans.incremental import travel_times_resumable
 from busclock.plans.network import stop_graph_components
 from busclock.plans.pipeline import Feeds
 from busclock.sources.documents import convert_stops, read_keyed_json
+from busclock.sources.feeds import ingest_gps, valid_pings
 from busclock.sources.sinks import read_partitioned, write_partitioned
 from tests.helpers import raw_frames
 
@@ -62,3 +63,8 @@ def test_a_build_without_visits_is_empty(spark, tmp_path):
     for name, df in zip(("dispatch_sessions", "gps_pings", "stop_feeds", "route_feeds"), raw_frames(spark, [], [], [], [])):
         df.write.parquet(f"{tmp_path}/{name}.parquet")
     assert travel_times_resumable(spark, Feeds(spark, str(tmp_path)), str(tmp_path / "out")).count() == 0
+
+
+def test_each_coordinate_is_parsed_once(spark, sf_small):
+    plan = valid_pings(ingest_gps(Feeds(spark, sf_small).raw("gps_pings")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(latitude") == plan.count("RLIKE(longitude") == 1
