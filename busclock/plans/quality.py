@@ -19,6 +19,9 @@ from busclock.sources.tables import saved
 RAW_GPS_COLUMNS = schemas.names(schemas.RAW_GPS)
 PING_IDENTITY = ["vehicle_no", "imei", "timestamp", "latitude", "longitude", "speed", "heading", "fix"]
 
+# Pings whose copies one task looks for.
+DEDUP_ROWS = 1_000_000
+
 
 def reason_list(*flags) -> F.Column:
     """Sorted distinct codes of the (condition, code) pairs that hold."""
@@ -110,10 +113,15 @@ def route_feed_quarantine(route_feeds: DataFrame, stops: DataFrame) -> DataFrame
     return g.select("feed_id", "route_id", reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 
-def gps_dedup(raw: DataFrame) -> DataFrame:
-    """One row per distinct ping (eight raw fields, null equal to null): earliest arrival, copies."""
-    return raw.groupBy(*PING_IDENTITY).agg(F.min("received_at").alias("received_at"),
-                                           F.count(F.lit(1)).alias("copies"))
+def gps_dedup(raw: DataFrame, rows_per_task: int = DEDUP_ROWS) -> DataFrame:
+    """One row per distinct ping (eight raw fields, null equal to null): earliest arrival, copies.
+
+    Nearly every ping is distinct, so a task holds as many groups as it has
+    rows. Pings are dealt to as many tasks as keep that to about ``rows_per_task``.
+    """
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // rows_per_task))
+    return raw.repartition(tasks, *PING_IDENTITY).groupBy(*PING_IDENTITY).agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
 
 
 def unregistered_devices(raw_dispatch: DataFrame, raw_gps: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from busclock.functions.parsing import parse_digits, parse_json_number
 from busclock.plans.incremental import travel_times_resumable
 from busclock.plans.network import stop_graph_components
 from busclock.plans.pipeline import Feeds
+from busclock.plans.quality import gps_dedup
 from busclock.sources.documents import convert_stops, read_keyed_json
 from busclock.sources.feeds import ingest_gps, valid_pings
 from busclock.sources.sinks import read_partitioned, write_partitioned
-from tests.helpers import raw_frames
+from tests.helpers import multiset, raw_frames
 
 
 def test_stops_between_empty_ids_stay_in_the_graph(spark):
@@ -65,6 +66,13 @@ def test_a_build_without_visits_is_empty(spark, tmp_path):
     assert travel_times_resumable(spark, Feeds(spark, str(tmp_path)), str(tmp_path / "out")).count() == 0
 
 
+def test_copies_of_pings_are_sought_in_tasks_of_bounded_size(spark, sf_small):
+    raw = Feeds(spark, sf_small).raw("gps_pings")
+    got = gps_dedup(raw, rows_per_task=100)
+    assert got.rdd.getNumPartitions() >= raw.count() // 100
+    assert multiset(got.collect()) == multiset(gps_dedup(raw).collect())
+
+
 def test_each_coordinate_is_parsed_once(spark, sf_small):
     plan = valid_pings(ingest_gps(Feeds(spark, sf_small).raw("gps_pings")))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE(latitude") == plan.count("RLIKE(longitude") == 1
