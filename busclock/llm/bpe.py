@@ -22,6 +22,8 @@ from busclock.llm.tables import read_corpus
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces whose ids a task remembers before it starts afresh.
 MEMORY = 400_000
+# Rows whose ids or decoded texts a task holds before it passes them on.
+PORTION = 500
 _CODECS = {}
 
 
@@ -124,13 +126,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _portions(batches):
+    """The rows of all batches, a few at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), PORTION):
+            yield batch[at:at + PORTION]
+
+
 def encode_column(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of ``text`` (null: empty), as ``array<int>``."""
     def encode(batches):
         codec = load(tokenizer)
-        for batch in batches:
-            batch["ids"] = [codec.encode(t or "") for t in batch[text]]
-            yield batch
+        for rows in _portions(batches):
+            yield rows.assign(ids=[codec.encode(t or "") for t in rows[text]])
     return df.drop("ids").mapInPandas(encode, df.drop("ids").withColumn("ids", F.array().cast("array<int>")).schema)
 
 
@@ -138,9 +146,8 @@ def decode_column(df: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the token ids stand for (null ids: empty)."""
     def decode(batches):
         codec = load(tokenizer)
-        for batch in batches:
-            batch["decoded"] = [codec.decode([] if i is None else list(i)) for i in batch[ids]]
-            yield batch
+        for rows in _portions(batches):
+            yield rows.assign(decoded=[codec.decode([] if i is None else i.tolist()) for i in rows[ids]])
     return df.drop("decoded").mapInPandas(decode, df.drop("decoded").withColumn("decoded", F.lit("")).schema)
 
 

@@ -60,9 +60,13 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with a digest of the text they decode to."""
-    coded = decode_column(encode_column(docs.select("doc_id", "lang", "source", "text"), default_tokenizer()).drop("text"), default_tokenizer())
-    return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Token ids of every text, with a digest of the text they decode to.
+
+    The ids are stored before they are decoded: in one pass, each core would run
+    an encoder and a decoder side by side, with the memory of both.
+    """
+    coded = stored(encode_column(docs.select("doc_id", "lang", "source", "text"), default_tokenizer()).drop("text"), "token-ids")
+    return decode_column(coded, default_tokenizer()).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from busclock.llm import bpe, fingerprints, jaccard, pages, quality, repeats, token_counts
 
 DOCS = "doc_id bigint, text string, lang string, source string, id int"
@@ -209,3 +211,17 @@ def test_empty_tables(spark):
     assert jaccard.similar_documents(empty, "doc_id", 4, 85).count() == 0
     assert repeats.without_repeats(empty).count() == 0
     assert quality.score_quality(empty, empty, "doc_id").count() == 0
+
+
+def test_token_stage_never_runs_two_python_steps_at_once(spark, corpus):
+    ids = corpus_pipeline.tokenize(spark, corpus, "")
+    assert ids._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    codec = Tokenizer.from_file(bpe.default_tokenizer())
+    texts = {r.doc_id: r.text or "" for r in corpus.where("id > 0").collect()}
+    got = {r.doc_id: (r.n_tokens, list(r.ids)) for r in ids.where("doc_id > 0").collect()}
+    assert got == {i: (len(e.ids), e.ids) for i, e in ((i, codec.encode(t, add_special_tokens=False)) for i, t in texts.items())}
+
+
+def test_codec_passes_rows_on_in_small_portions():
+    sizes = [len(rows) for rows in bpe._portions([pd.DataFrame({"text": ["a"] * 1201}), pd.DataFrame({"text": []})])]
+    assert sum(sizes) == 1201 and max(sizes) <= bpe.PORTION
