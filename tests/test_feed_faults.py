@@ -10,6 +10,7 @@ from busclock.plans.quality import gps_dedup
 from busclock.sources.documents import convert_stops, read_keyed_json
 from busclock.sources.feeds import ingest_gps, valid_pings
 from busclock.sources.sinks import read_partitioned, write_partitioned
+from busclock.sources.tables import over_all_cores
 from tests.helpers import multiset, raw_frames
 
 
@@ -42,6 +43,12 @@ def test_a_large_key_is_written_by_several_tasks(spark, tmp_path):
     assert read_partitioned(spark, f"{tmp_path}/t", rows.schema, "route").count() == 1000
 
 
+def test_parts_dealt_to_the_cores_do_not_grow_with_the_table(spark):
+    parts = lambda splits: over_all_cores(spark.range(0, 700, 1, splits)).rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    assert parts(1) >= cores and parts(cores - 1) >= 6 * parts(1) and parts(cores) == cores
+
+
 def test_last_record_of_a_repeated_key_wins(spark, tmp_path):
     (tmp_path / "routes.json").write_text('{"r1": {"name": "old"}, "r2": {"name": "x"}, "r1": {"name": "new"}}')
     got = read_keyed_json(spark, str(tmp_path / "routes.json"), T.StructType([T.StructField("name", T.StringType())]))
