@@ -1,5 +1,7 @@
 """Inputs that once gave incomplete or stale results."""
 
+import collections
+
 from pyspark.sql import types as T
 
 from busclock.functions.parsing import parse_digits, parse_json_number
@@ -43,6 +45,15 @@ def test_a_large_key_is_written_by_several_tasks(spark, tmp_path):
     assert read_partitioned(spark, f"{tmp_path}/t", rows.schema, "route").count() == 1000
 
 
+def test_large_keys_do_not_meet_in_one_task(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("concat('r', id % 60) as route", "id")
+    write_partitioned(rows, f"{tmp_path}/t", "route", rows_per_file=1000)
+    # A file's name begins with the number of the task that wrote it.
+    tasks = collections.Counter(f.name.split("-")[1] for f in (tmp_path / "t").glob("*/*.parquet"))
+    assert sum(tasks.values()) == 60 and max(tasks.values()) <= 2
+    assert read_partitioned(spark, f"{tmp_path}/t", rows.schema, "route").distinct().count() == 60_000
+
+
 def test_parts_dealt_to_the_cores_do_not_grow_with_the_table(spark):
     parts = lambda splits: over_all_cores(spark.range(0, 700, 1, splits)).rdd.getNumPartitions()
     cores = spark.sparkContext.defaultParallelism
